@@ -1,21 +1,22 @@
 """Fuzzy German date phrases as column expressions.
 
 Editors write dates such as ``um 1480``, ``2. Hälfte des 15. Jhs.`` or ``vor 3. Mai 1300``.
-``year_bounds`` turns such text into the earliest and latest possible year plus the number of
-the rule that decided; ``sort_key`` turns it into one chronological key,
+``add_year_bounds`` turns such text into the earliest and latest possible year plus the number of
+the rule that decided; ``add_sort_key`` turns it into one chronological key,
 ``year * 1000 + qualifier``.
 
 Both are ordered chains of regular-expression rules where the first match wins. They are
-plain Catalyst expressions (``CASE WHEN`` over ``regexp_extract``), so they run inside the
-scan stage with whole-stage code generation and need no shuffle, no Python and no lookup
-table, however many rows or distinct phrases there are.
+plain Catalyst expressions (``CASE WHEN`` over ``rlike`` and ``regexp_extract``), so they
+run inside the scan stage with no shuffle, no Python and no lookup table, however many rows
+or distinct phrases there are. Each is split over projections (first the matching rule's
+position, then that rule's values) so the generated code stays small.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .cleaning import col_of
@@ -57,10 +58,6 @@ class BoundRule:
     upper: object
 
 
-def _g(groups, i):
-    return groups[i]
-
-
 def _bound_rules(corrected: bool = False) -> list[BoundRule]:
     """The ordered year-bound rules. ``corrected`` splits a century into equal thirds
     for ``Anfang``/``Beginn``, ``Mitte`` and ``Ende`` instead of the historical formula."""
@@ -141,42 +138,52 @@ def _groups(s: Column, pattern: str) -> list[Column]:
     return [F.regexp_extract(s, pattern, i).try_cast("bigint") for i in range(1, n + 1)]
 
 
-def effective_text(c, depth: int = 3, corrected: bool = False) -> Column:
-    """Stripped text, with one pair of outer parentheses removed (up to ``depth`` times)
-    while no rule matches and a parenthesised part exists: ``(vor) 1464`` -> ``vor 1464``."""
-    rules = _bound_rules(corrected)
-    any_rule = _any_rule(rules)
-    levels = [_strip(col_of(c))]
-    for _ in range(depth):
-        levels.append(_strip(F.regexp_replace(levels[-1], _PARENS, "$1")))
-    out = levels[-1]
-    for s in reversed(levels[:-1]):
-        settled = s.rlike(any_rule) | ~s.rlike(_PARENS) | s.isin("", "?")
-        out = F.when(settled, s).otherwise(out)
-    return out
+def _settled(s: Column, any_rule: str) -> Column:
+    return s.isNull() | s.rlike(any_rule) | ~s.rlike(_PARENS) | s.isin("", "?")
 
 
-def year_bounds(c, corrected: bool = False, depth: int = 3) -> Column:
-    """Struct ``(lower int, upper int, rule int)`` for a free-text date column.
+def add_year_bounds(df: DataFrame, src, prefix: str, corrected: bool = False, depth: int = 3) -> DataFrame:
+    """Adds ``<prefix>_lower``, ``<prefix>_upper`` and ``<prefix>_rule`` (int) for a free-text
+    date column: null, empty and ``?`` give nulls; ``rule`` is the number of the rule that
+    matched, 15 for the bare-number fallback, null when nothing matched.
 
-    Null, empty and ``?`` give nulls; ``rule`` is the number of the rule that matched,
-    15 for the bare-number fallback and null when nothing matched.
+    Three projections keep the generated code small: the text after stripping and after up
+    to ``depth`` parenthesis removals (rule 14), then the position of the first matching
+    rule, then the bounds of that one rule only.
     """
-    s = effective_text(c, depth=depth, corrected=corrected)
-    null_int = F.lit(None).cast("int")
-
-    def pack(lo, hi, rule):
-        return F.struct(lo.try_cast("int").alias("lower"), hi.try_cast("int").alias("upper"),
-                        F.lit(rule).cast("int").alias("rule"))
-
-    chain = F.when(s.isNull() | s.isin("", "?"), F.struct(null_int.alias("lower"), null_int.alias("upper"),
-                                                           null_int.alias("rule")))
-    for r in _bound_rules(corrected):
+    rules = _bound_rules(corrected)
+    any_rule = _any_rule(rules)
+    levels = [f"__{prefix}_l{i}" for i in range(depth + 1)]
+    df = df.withColumn(levels[0], _strip(col_of(src)))
+    for i in range(1, depth + 1):
+        df = df.withColumn(levels[i], _strip(F.regexp_replace(F.col(levels[i - 1]), _PARENS, "$1")))
+    text = f"__{prefix}_t"
+    out = F.col(levels[-1])
+    for name in reversed(levels[:-1]):
+        out = F.when(_settled(F.col(name), any_rule), F.col(name)).otherwise(out)
+    df = df.withColumn(text, out).drop(*levels)
+
+    s = F.col(text)
+    idx = f"__{prefix}_i"
+    pick = F.when(s.isNull() | s.isin("", "?"), F.lit(0))
+    for k, r in enumerate(rules, start=1):
+        pick = pick.when(s.rlike(r.pattern), F.lit(k))
+    pick = pick.when(s.rlike(FALLBACK_PATTERN), F.lit(len(rules) + 1)).otherwise(F.lit(0))
+    df = df.withColumn(idx, pick)
+
+    i = F.col(idx)
+    lower = upper = rule = None
+    for k, r in enumerate(rules, start=1):
         g = _groups(s, r.pattern)
-        chain = chain.when(s.rlike(r.pattern), pack(r.lower(g), r.upper(g), r.rule))
+        lo, hi = r.lower(g), r.upper(g)
+        lower = F.when(i == k, lo) if lower is None else lower.when(i == k, lo)
+        upper = F.when(i == k, hi) if upper is None else upper.when(i == k, hi)
+        rule = F.when(i == k, F.lit(r.rule)) if rule is None else rule.when(i == k, F.lit(r.rule))
     fb = F.regexp_extract(s, FALLBACK_PATTERN, 1).try_cast("bigint")
-    chain = chain.when(s.rlike(FALLBACK_PATTERN), pack(fb, fb, FALLBACK_RULE))
-    return chain.otherwise(F.struct(null_int.alias("lower"), null_int.alias("upper"), null_int.alias("rule")))
+    k = len(rules) + 1
+    lower, upper, rule = lower.when(i == k, fb), upper.when(i == k, fb), rule.when(i == k, F.lit(FALLBACK_RULE))
+    return df.withColumns({f"{prefix}_lower": lower.try_cast("int"), f"{prefix}_upper": upper.try_cast("int"),
+                           f"{prefix}_rule": rule.cast("int")}).drop(text, idx)
 
 
 # Sort-key rules: (pattern, qualifier). Century phrases take year = (C - 1) * 100; the
@@ -217,25 +224,35 @@ _SORT_YEAR = [
 _BETWEEN = r"zwischen " + YEAR + r" und " + YEAR
 
 
-def sort_key(c) -> Column:
-    """Chronological key ``year * 1000 + qualifier`` (int); 9000900 when unknown."""
-    s = _strip(col_of(c))
-    nf = F.lit(NOT_FOUND_KEY)
+def _sort_rules() -> list[tuple[str, int, object]]:
+    """``(pattern, qualifier, year)`` in order; ``year`` maps the capture groups to a year."""
+    out = [(_BETWEEN, 150, lambda g: F.floor((g[0] + g[1]) / 2))]
+    out += [(p, q, lambda g: (g[0] - 1) * 100) for p, q in _SORT_CENTURY]
+    out += [(p, q, lambda g: g[0]) for p, q in _SORT_YEAR]
+    return out
 
-    def key(year, q):
-        return F.when(year > MAX_SORT_YEAR, nf).otherwise((year * 1000 + q).cast("int"))
 
-    chain = F.when(s.isNull() | s.isin("", "?", "unbekannt"), nf)
-    y1 = F.regexp_extract(s, _BETWEEN, 1).try_cast("bigint")
-    y2 = F.regexp_extract(s, _BETWEEN, 2).try_cast("bigint")
-    chain = chain.when(s.rlike(_BETWEEN), key(F.floor((y1 + y2) / 2), 150))
-    for pat, q in _SORT_CENTURY:
-        cent = F.regexp_extract(s, pat, 1).try_cast("bigint")
-        chain = chain.when(s.rlike(pat), key((cent - 1) * 100, q))
-    for pat, q in _SORT_YEAR:
-        year = F.regexp_extract(s, pat, 1).try_cast("bigint")
-        chain = chain.when(s.rlike(pat), key(year, q))
-    return chain.otherwise(nf).cast("int")
+def add_sort_key(df: DataFrame, src, out: str) -> DataFrame:
+    """Adds ``out``, the chronological key ``year * 1000 + qualifier`` (int) of a free-text
+    date column; 9000900 when unknown. One projection finds the first matching rule, the
+    next computes the key of that rule only."""
+    rules = _sort_rules()
+    text, idx = f"__{out}_t", f"__{out}_i"
+    df = df.withColumn(text, _strip(col_of(src)))
+    s = F.col(text)
+    pick = F.when(s.isNull() | s.isin("", "?", "unbekannt"), F.lit(0))
+    for k, (p, _, _) in enumerate(rules, start=1):
+        pick = pick.when(s.rlike(p), F.lit(k))
+    df = df.withColumn(idx, pick.otherwise(F.lit(0)))
+    i = F.col(idx)
+    year = None
+    qual = None
+    for k, (p, q, fn) in enumerate(rules, start=1):
+        y = fn(_groups(s, p))
+        year = F.when(i == k, y) if year is None else year.when(i == k, y)
+        qual = F.when(i == k, F.lit(q)) if qual is None else qual.when(i == k, F.lit(q))
+    key = F.when(year.isNull() | (year > MAX_SORT_YEAR), F.lit(NOT_FOUND_KEY)).otherwise(year * 1000 + qual)
+    return df.withColumn(out, key.cast("int")).drop(text, idx)
 
 
 def period_key(begin_key: Column, end_key: Column, mode: str = "fallback") -> Column:
@@ -248,18 +265,10 @@ def period_key(begin_key: Column, end_key: Column, mode: str = "fallback") -> Co
     raise ValueError(f"unknown mode {mode!r}")
 
 
-def with_year_bounds(df, columns: dict[str, str], corrected: bool = False):
-    """Add ``<prefix>_lower``, ``<prefix>_upper`` and ``<prefix>_rule`` for each text column.
-
-    Each column's rule chain is evaluated once in its own projection; the struct is then
-    split, so no regular expression is evaluated twice per row.
-    """
-    tmp = {f"__yb_{p}": year_bounds(c, corrected=corrected) for c, p in columns.items()}
-    df = df.withColumns(tmp)
-    out = {}
-    for c, p in columns.items():
-        t = F.col(f"__yb_{p}")
-        out[f"{p}_lower"] = t["lower"]
-        out[f"{p}_upper"] = t["upper"]
-        out[f"{p}_rule"] = t["rule"]
-    return df.withColumns(out).drop(*tmp.keys())
+def add_life_dates(df: DataFrame, birth: str = "date_birth", death: str = "date_death") -> DataFrame:
+    """Adds ``num_date_birth`` (lower year of the birth text), ``num_date_death`` (upper year
+    of the death text) and ``birth_upper`` (upper year of the birth text)."""
+    df = add_year_bounds(add_year_bounds(df, birth, "__birth"), death, "__death")
+    return df.withColumns({"num_date_birth": F.col("__birth_lower"), "num_date_death": F.col("__death_upper"),
+                           "birth_upper": F.col("__birth_upper")}).drop(
+        "__birth_lower", "__birth_upper", "__birth_rule", "__death_lower", "__death_upper", "__death_rule")

@@ -2,10 +2,11 @@
 repeatable numbering and stable public numbers.
 
 Numbering never uses a global window or ``monotonically_increasing_id``. Rows are put into
-buckets by key range (boundaries from an approximate quantile sketch, a few hundred numbers
-at most), each bucket is counted, a running sum over the small count table gives every
-bucket its offset, and ``row_number`` inside the bucket completes the rank. The result only
-depends on the key order, never on partitioning or on the sketch's boundaries.
+buckets by key range (boundaries from a bounded sample of keys, a few thousand values at
+most, in the style of a range partitioner), each bucket is counted, a running sum over the
+small count table gives every bucket its offset, and ``row_number`` inside the bucket
+completes the rank. The result only depends on the key order, never on partitioning or on
+the sampled boundaries.
 """
 
 from __future__ import annotations
@@ -44,23 +45,43 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
             .select(*keys, *[F.col(f"__p.__row.{c}").alias(c) for c in cols]))
 
 
+def last_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """The last row per key by ``order`` (ties broken on the whole row), as one partial
+    aggregation over a struct."""
+    cols = [c for c in df.columns if c not in keys]
+    packed = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)],
+                      F.struct(*cols).alias("__row"))
+    return (df.groupBy(*keys).agg(F.max(packed).alias("__p"))
+            .select(*keys, *[F.col(f"__p.__row.{c}").alias(c) for c in cols]))
+
+
 def _bucket_count(n: int, rows_per_bucket: int) -> int:
     return max(1, min(4096, math.ceil(n / rows_per_bucket)))
 
 
+def _boundaries(df: DataFrame, key: str, n: int, buckets: int) -> list:
+    """About ``buckets - 1`` ascending split points of ``key`` from a bounded sample."""
+    want = 32 * buckets
+    frac = min(1.0, want / max(n, 1))
+    sample = sorted(r[0] for r in df.select(key).sample(False, frac, seed=17).collect() if r[0] is not None)
+    if not sample:
+        return []
+    step = len(sample) / buckets
+    return sorted(set(sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)))
+
+
 def dense_rank(df: DataFrame, key: str, rank_col: str = "rank", start: int = 0,
                rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Adds ``rank_col`` = ``start`` + 0-based position of ``key`` in ascending order.
 
-    ``key`` must be a unique, non-null numeric column.
+    ``key`` must be unique and non-null; numbers and strings (code-point order) both work.
     """
     n = df.count()
     buckets = _bucket_count(n, rows_per_bucket)
-    k = F.col(key).cast("double")
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = sorted(set(df.approxQuantile(key, probs, 1.0 / (4 * buckets))))
-        bucket = F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda t: t < k))
+    k = F.col(key)
+    bounds = _boundaries(df, key, n, buckets) if buckets > 1 else []
+    if bounds:
+        bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda t: t < k))
     else:
         bucket = F.lit(0)
     tagged = df.withColumn("__bucket", bucket.cast("int"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.points import degree_distance
+from ..session import materialize
 
 _OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
@@ -91,11 +92,3 @@ def nearest(points: DataFrame, places: DataFrame, start_cell: float = 0.01, grow
 
 # No two points on the globe are further apart than this, in plain degrees.
 MAX_DEGREE_DISTANCE = (360.0 ** 2 + 180.0 ** 2) ** 0.5
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint when the session names a checkpoint folder,
-    else keep the rows cached."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint()
-    return df.cache()

@@ -11,23 +11,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import clean, clean_strings, upper_first
-from ..functions.dates import NOT_FOUND_KEY, period_key, sort_key, year_bounds
-from ..operators.keys import dense_rank, first_per_key
+from ..functions.dates import NOT_FOUND_KEY, add_sort_key, add_year_bounds, period_key
+from ..operators.keys import dense_rank, last_per_key
 from ..sources.tables import load
 
 UNKNOWN = NOT_FOUND_KEY
 
 
-def office_sort_key(begin: str = "date_begin", end: str = "date_end") -> Column:
-    """Sort key of the begin text, or of the end text when the begin is unknown."""
-    return period_key(sort_key(begin), sort_key(end), "fallback")
+def add_office_sort_key(df: DataFrame, begin: str = "date_begin", end: str = "date_end",
+                        out: str = "date_sort_key") -> DataFrame:
+    """Adds the sort key of the begin text, or of the end text when the begin is unknown."""
+    df = add_sort_key(add_sort_key(df, begin, "__kb"), end, "__ke")
+    return df.withColumn(out, period_key(F.col("__kb"), F.col("__ke"), "fallback")).drop("__kb", "__ke")
 
 
 def with_office_dates(df: DataFrame) -> DataFrame:
-    b = year_bounds("date_begin")
-    e = year_bounds("date_end")
-    return df.withColumns({"num_date_begin": b["lower"], "num_date_end": e["upper"],
-                           "date_sort_key": office_sort_key()})
+    """Adds ``num_date_begin``, ``num_date_end``, ``date_sort_key`` and, for jobs that let a
+    missing end fall back to the begin text, ``begin_upper``."""
+    df = add_year_bounds(add_year_bounds(df, "date_begin", "__b"), "date_end", "__e")
+    df = df.withColumns({"num_date_begin": F.col("__b_lower"), "num_date_end": F.col("__e_upper"),
+                         "begin_upper": F.col("__b_upper")})
+    df = df.drop("__b_lower", "__b_upper", "__b_rule", "__e_lower", "__e_upper", "__e_rule")
+    return add_office_sort_key(df)
 
 
 def diocese_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +105,7 @@ def register_office_records(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = load(spark, data_dir, "register_office").dropDuplicates().filter(~F.col("deleted"))
     persons = load(spark, data_dir, "register_person").filter(~F.col("deleted")).select("person_id")
     o = raw.join(persons, "person_id", "left_semi")
-    o = first_per_key(o, ["office_id"], [F.col("changed_at").cast("long") * -1, F.col("person_id")])
+    o = last_per_key(o, ["office_id"], [F.col("changed_at")])
     o = clean_strings(o).withColumn("institution_id", F.col("monastery_id"))
     return with_office_dates(o)
 
@@ -114,25 +119,21 @@ def import_register_offices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower and upper year and the deciding rule of both office date texts."""
-    o = load(spark, data_dir, "office_source")
-    b = year_bounds("date_begin")
-    e = year_bounds("date_end")
-    return o.select("office_id", b.alias("b"), e.alias("e")).select(
-        "office_id", F.col("b.lower").alias("begin_lower"), F.col("b.upper").alias("begin_upper"),
-        F.col("b.rule").alias("begin_rule"), F.col("e.lower").alias("end_lower"),
-        F.col("e.upper").alias("end_upper"), F.col("e.rule").alias("end_rule"))
+    o = load(spark, data_dir, "office_source").select("office_id", "date_begin", "date_end")
+    o = add_year_bounds(add_year_bounds(o, "date_begin", "begin"), "date_end", "end")
+    return o.select("office_id", "begin_lower", "begin_upper", "begin_rule", "end_lower", "end_upper", "end_rule")
 
 
 def date_sort_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chronological sort key of every office's begin text."""
-    return load(spark, data_dir, "office_source").select(
-        "office_id", "date_begin", sort_key("date_begin").alias("sort_key"))
+    o = load(spark, data_dir, "office_source").select("office_id", "date_begin")
+    return add_sort_key(o, "date_begin", "sort_key")
 
 
 def period_sort_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Begin and end keys combined by the fallback and the earliest mode."""
-    o = load(spark, data_dir, "office_source").select(
-        "office_id", sort_key("date_begin").alias("kb"), sort_key("date_end").alias("ke"))
+    o = load(spark, data_dir, "office_source").select("office_id", "date_begin", "date_end")
+    o = add_sort_key(add_sort_key(o, "date_begin", "kb"), "date_end", "ke")
     return o.select("office_id", period_key(F.col("kb"), F.col("ke"), "fallback").alias("key_fallback"),
                     period_key(F.col("kb"), F.col("ke"), "earliest").alias("key_earliest"))
 
@@ -141,10 +142,9 @@ def resolve_periods(spark: SparkSession, data_dir: str, fallback: bool = False)
     """Numeric begin and end year of every register office; with ``fallback`` a missing
     end takes the upper year of the begin text."""
     o = load(spark, data_dir, "register_office").select("office_id", "date_begin", "date_end").dropDuplicates()
-    b = year_bounds("date_begin")
-    e = year_bounds("date_end")
-    end = F.coalesce(e["upper"], b["upper"]) if fallback else e["upper"]
-    return o.select("office_id", b["lower"].alias("num_date_begin"), end.alias("num_date_end"))
+    o = add_year_bounds(add_year_bounds(o, "date_begin", "b"), "date_end", "e")
+    end = F.coalesce(F.col("e_upper"), F.col("b_upper")) if fallback else F.col("e_upper")
+    return o.select("office_id", F.col("b_lower").alias("num_date_begin"), end.alias("num_date_end"))
 
 
 AUDITED = [
@@ -171,7 +171,8 @@ def audit_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         allc = allc.unionByName(p)
     stripped = F.regexp_replace(F.col("raw"), r"^[† ]+|[† ]+$", "")
-    x = allc.withColumn("text", stripped).filter(~F.col("text").isin("", "?")).withColumn("r", year_bounds("raw")["rule"])
+    x = add_year_bounds(allc.withColumn("text", stripped).filter(~F.col("text").isin("", "?")), "raw", "__y") \
+        .withColumn("r", F.col("__y_rule"))
     x = x.filter(F.col("r").isNull() | (F.col("r") == 15))
     return (x.groupBy("table_name", "column_name", "text")
             .agg(F.sum("n").alias("n"), F.max("r").alias("r"))
@@ -222,7 +223,7 @@ def lookup_dioceses(spark: SparkSession, data_dir: str) -> DataFrame:
     direct = F.broadcast(dio.select(F.col("__dkey").alias("__k1"), F.col("diocese_id").alias("__d1")))
     bare = F.broadcast(dio.select(F.col("__dkey").alias("__k2"), F.col("diocese_id").alias("__d2")))
     x = counted.withColumns({"__k1": F.lower("diocese_name"),
-                             "__k2": F.lower(F.regexp_replace("diocese_name", r"(?i)^Bistum ", ""))})
+                             "__k2": F.lower(F.regexp_replace("diocese_name", r"(?iu)^Bistum ", ""))})
     x = x.join(direct, "__k1", "left").join(bare, "__k2", "left")
     return x.select("diocese_name", F.coalesce("__d1", "__d2").alias("diocese_id"),
                     F.col("n").cast("bigint").alias("n"))

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import clean, clean_strings, strip_blank
-from ..functions.dates import year_bounds
+from ..functions.dates import add_life_dates
 from ..functions.identifiers import (catalogue_ppn, cited_bishop_number, fix_register_number,
                                      public_id, reduce_wikipedia)
 from ..operators.keys import split_conflicts, stable_numbers
 from ..sources.documents import latest_documents, monastery_documents
+from ..session import materialize
 from ..sources.tables import load
 
 CANON_KIND = "CANON"
@@ -72,15 +73,12 @@ def merge_marks(canons: DataFrame) -> DataFrame:
 def canon_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept canons with every cleaned source column plus status, merge and date columns."""
     canons, _ = kept_canons(spark, data_dir)
-    b = year_bounds("date_birth")
-    d = year_bounds("date_death")
-    return (canons.join(merge_marks(canons), "id_canon", "left")
-            .withColumns({
-                "id_public": public_id(CANON_KIND, "id_canon", 5),
-                "is_online": F.coalesce(F.col("status") == "online", F.lit(False)),
-                "edit_status": edit_status("ready"),
-                "num_date_birth": b["lower"], "num_date_death": d["upper"],
-            }))
+    return add_life_dates(canons.join(merge_marks(canons), "id_canon", "left")
+                          .withColumns({
+                              "id_public": public_id(CANON_KIND, "id_canon", 5),
+                              "is_online": F.coalesce(F.col("status") == "online", F.lit(False)),
+                              "edit_status": edit_status("ready"),
+                          }))
 
 
 IMPORT_CANON_COLUMNS = ["id_canon", "id_public", "is_online", "edit_status", "merge_status",
@@ -110,13 +108,10 @@ def online_canons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bishop_records(spark: SparkSession, data_dir: str) -> DataFrame:
     bishops = clean_strings(load(spark, data_dir, "bishop_source"))
-    b = year_bounds("date_birth")
-    d = year_bounds("date_death")
-    return bishops.withColumns({
+    return add_life_dates(bishops).withColumns({
         "id_public": public_id(BISHOP_KIND, "id_bishop", 5),
         "is_online": F.coalesce(F.col("ready") == READY, F.lit(False)),
         "edit_status": edit_status("ready"),
-        "num_date_birth": b["lower"], "num_date_death": d["upper"],
         "gsn": fix_register_number("gsn_id"),
         "wikipedia": reduce_wikipedia("url_wikipedia"),
         "catalogue_ppn": catalogue_ppn("catalogue_entry"),
@@ -186,68 +181,87 @@ def cohort_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
         "person_id", "published_number")
 
 
+
+
 def register_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned register persons with numeric life dates."""
-    p = clean_strings(load(spark, data_dir, "register_person"))
-    b = year_bounds("date_birth")
-    d = year_bounds("date_death")
-    return p.withColumns({"num_date_birth": b["lower"], "num_date_death": d["upper"]})
+    return add_life_dates(clean_strings(load(spark, data_dir, "register_person")))
 
 
-def assign_stable_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published numbers kept, new persons numbered above the largest number ever issued."""
-    persons = load(spark, data_dir, "register_person")
-    floor = persons.agg(F.max("published_number")).first()[0] or 0
-    return stable_numbers(persons.filter(~F.col("deleted")).select("person_id", "published_number"),
-                          "person_id", "published_number", floor=floor) \
-        .select("person_id", "public_number", "is_new")
-
-
-def vanished_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report: published numbers of deleted persons."""
-    return (load(spark, data_dir, "register_person")
-            .filter(F.col("deleted") & F.col("published_number").isNotNull())
-            .select("person_id", "published_number"))
-
-
-def current_number_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every live number with the number on its item's lowest-``number_id`` live row."""
-    live = live_numbers(spark, data_dir)
-    current = live.groupBy("item_id").agg(F.min(F.struct("number_id", "gsn")).alias("c")) \
-        .select("item_id", F.col("c.gsn").alias("current_gsn"))
-    return live.join(current, "item_id").select(
-        "number_id", "item_id", "gsn", "current_gsn",
-        F.coalesce(F.col("gsn") == F.col("current_gsn"), F.lit(False)).alias("is_current"))
-
-
-def refresh_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canon register numbers swapped for their items' current numbers."""
-    canons = canon_records(spark, data_dir).filter(F.col("gsn_id").isNotNull()) \
-        .select("id_canon", F.col("gsn_id").alias("gsn_old"))
-    m = current_number_map(spark, data_dir).select(F.col("gsn").alias("gsn_old"),
-                                                     F.col("current_gsn").alias("gsn_new")).distinct()
-    return canons.join(m, "gsn_old").select(
-        "id_canon", "gsn_old", "gsn_new", (F.col("gsn_old") != F.col("gsn_new")).alias("changed"))
-
-
-def unknown_canon_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report: canons whose register number is not a live number."""
-    canons = canon_records(spark, data_dir).filter(F.col("gsn_id").isNotNull()) \
-        .select("id_canon", F.col("gsn_id").alias("gsn"))
-    return canons.join(live_numbers(spark, data_dir), "gsn", "left_anti")
-
-
-def inherit_register_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canons without a number take the number of the online bishop they cite."""
-    canons = canon_records(spark, data_dir).select(
-        "id_canon", F.col("gsn_id").alias("own"),
-        cited_bishop_number("bishop_public_id").try_cast("bigint").alias("id_bishop"))
-    bishops = online_bishops(spark, data_dir).select("id_bishop", F.col("gsn").alias("inherited_gsn"))
-    x = canons.join(bishops, "id_bishop", "left")
-    return x.select(
-        "id_canon", F.coalesce("own", "inherited_gsn").alias("gsn"),
-        (F.col("own").isNull() & F.col("inherited_gsn").isNotNull()).alias("inherited"),
-    ).filter(F.col("gsn").isNotNull())
+def cohort_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort loaded as persons: cleaned names and life dates, public number and id."""
+    cohort = register_cohort(spark, data_dir)
+    return register_records(spark, data_dir).join(cohort.drop("item_id"), "person_id").withColumn(
+        "id_public", public_id(REGISTER_KIND, "public_number", 5))
+
+
+# ---------------------------------------------------------------- cleaning, validity, status
+
+CLEAN_CANON_COLUMNS = ["id_canon", "givenname", "prefixname", "familyname", "status", "merged_into",
+                       "gsn_id", "religious_order"]
+
+
+def clean_canon_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every canon source row with its text columns cleaned; repeats kept."""
+    return clean_strings(load(spark, data_dir, "canon_source")).select(*CLEAN_CANON_COLUMNS)
+
+
+def _validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = load(spark, data_dir, "register_person")
+    named = clean("givenname").isNotNull() | clean("familyname").isNotNull()
+    reason = (F.when(F.col("deleted"), F.lit("deleted"))
+              .when(~register_online(), F.lit("not online"))
+              .when(~named, F.lit("no name")))
+    return p.withColumn("__reason", reason)
+
+
+def keep_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register persons that are not deleted, online and named; columns unchanged."""
+    return _validity(spark, data_dir).filter(F.col("__reason").isNull()).select(
+        "person_id", "item_id", "givenname", "familyname", "item_status")
+
+
+def keep_valid_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report: ``(reason, n)``, the number of register persons dropped for each reason
+    (the first failing test names the reason)."""
+    return (_validity(spark, data_dir).filter(F.col("__reason").isNotNull())
+            .groupBy(F.col("__reason").alias("reason")).agg(F.count(F.lit(1)).alias("n")))
+
+
+def derive_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Online and edit flags of every canon and bishop source row (repeats kept)."""
+    canons = load(spark, data_dir, "canon_source").select(
+        F.lit("canon").alias("person_kind"), F.col("id_canon").alias("person_id"),
+        F.coalesce(strip_blank("status") == "online", F.lit(False)).alias("is_online"),
+        edit_status("ready").alias("edit_status"))
+    bishops = load(spark, data_dir, "bishop_source").select(
+        F.lit("bishop").alias("person_kind"), F.col("id_bishop").alias("person_id"),
+        F.coalesce(F.col("ready") == READY, F.lit(False)).alias("is_online"),
+        edit_status("ready").alias("edit_status"))
+    return canons.unionByName(bishops)
+
+
+# ---------------------------------------------------------------- merges and references
+
+def mark_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge marks of every kept canon."""
+    return merge_marks(kept_canons(spark, data_dir)[0])
+
+
+def item_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One citation per canon with a source, plus a copy on the merge target of every
+    record whose status is ``merged``; identical rows once."""
+    canons, _ = kept_canons(spark, data_dir)
+    marks = merge_marks(canons)
+    cited = canons.filter(F.col("source_ref").isNotNull()).select(
+        "id_canon", "status", F.col("source_ref").alias("reference_id"), F.col("source_page").alias("page"),
+        F.col("source_entry_id").alias("id_in_reference"))
+    own = cited.select("id_canon", "reference_id", "page", "id_in_reference", F.lit(False).alias("copied"))
+    copies = (cited.filter(F.col("status") == "merged")
+              .join(marks.filter(F.col("merged_into_id").isNotNull()), "id_canon")
+              .select(F.col("merged_into_id").alias("id_canon"), "reference_id", "page", "id_in_reference",
+                      F.lit(True).alias("copied")))
+    return own.unionByName(copies).distinct()
 
 
 def resolve_merge_chains(spark: SparkSession, data_dir: str, max_rounds: int = 64) -> DataFrame:
@@ -257,7 +271,6 @@ def resolve_merge_chains(spark: SparkSession, data_dir: str, max_rounds: int = 6
     resolves in about log2(L) rounds of one join each. Pointers still moving after the
     rounds needed for the longest possible chain lie on or lead into a cycle.
     """
-    from ..operators.spatial import materialize
 
     marks = merge_marks(kept_canons(spark, data_dir)[0])
     state = marks.select("id_canon", F.col("merged_into_id").alias("ptr"),

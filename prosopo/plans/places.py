@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import strip_blank
-from ..functions.dates import year_bounds
+from ..functions.dates import add_year_bounds
 from ..functions.identifiers import public_id
 from ..functions.points import degree_distance, wkt_point
 from ..operators.spatial import nearest, radius_matches, within_radius
@@ -59,7 +59,8 @@ def labels_of_unknown_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_dioceses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dioceses with public id, preferred and alternative labels and founding years."""
-    d = load(spark, data_dir, "diocese_source")
+    d = add_year_bounds(add_year_bounds(load(spark, data_dir, "diocese_source"), "date_founded", "__f"),
+                        "date_dissolved", "__d")
     alt = F.filter(F.transform(F.split(F.col("labels"), ";"), lambda x: F.trim(x)), lambda x: x != "")
     return d.select(
         "diocese_id", public_id(DIOCESE_KIND, "diocese_id", 3).alias("id_public"), "name",
@@ -67,8 +68,8 @@ def import_dioceses(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.col("name")).alias("preferred_label"),
         F.coalesce(alt, F.array().cast("array<string>")).alias("alt_labels"),
         "seat_place_id",
-        year_bounds("date_founded")["lower"].alias("num_date_founded"),
-        year_bounds("date_dissolved")["upper"].alias("num_date_dissolved"))
+        F.col("__f_lower").alias("num_date_founded"),
+        F.col("__d_upper").alias("num_date_dissolved"))
 
 
 # ---------------------------------------------------------------- ordination list
@@ -122,7 +123,8 @@ def assign_birthplaces(spark: SparkSession, data_dir: str, tol: float = BIRTHPLA
 
 def match_dioceses_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest gazetteer place of the same name for each diocese."""
-    d = load(spark, data_dir, "diocese_source").select("diocese_id", "name", "latitude", "longitude")
+    d = add_year_bounds(add_year_bounds(load(spark, data_dir, "diocese_source"), "date_founded", "__f"),
+                        "date_dissolved", "__d").select("diocese_id", "name", "latitude", "longitude")
     g = load(spark, data_dir, "gazetteer_place").select(
         F.col("name"), F.col("geonames_id"), F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon"))
     pairs = d.join(g, "name").withColumn(
