@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import add_year_bounds
+from ..session import materialize
 from .institutions import chapters
 from .linkage import BISHOP, CANON, REGISTER, canonical_pairs, link_entities
 from .offices import (import_bishop_offices, import_canon_offices, import_register_offices, role_clean,
@@ -38,8 +39,8 @@ def _member_offices(spark: SparkSession, data_dir: str, kinds=(CANON, REGISTER,
 def entity_eras(spark: SparkSession, data_dir: str) -> DataFrame:
     """Era of every entity over its canon and register records: overall (``'all'``) and
     per cathedral chapter."""
-    links = link_entities(spark, data_dir).filter(F.col("role_kind").isin(CANON, REGISTER)).select(
-        "name_kind", "name_id", F.col("role_kind").alias("person_kind"), F.col("role_id").alias("person_id")).distinct()
+    links = materialize(link_entities(spark, data_dir).filter(F.col("role_kind").isin(CANON, REGISTER)).select(
+        "name_kind", "name_id", F.col("role_kind").alias("person_kind"), F.col("role_id").alias("person_id")).distinct())
     canons = add_year_bounds(add_year_bounds(canon_records(spark, data_dir), "date_first_attested", "__fa"),
                              "date_last_attested", "__la").select(
         F.lit(CANON).alias("person_kind"), F.col("id_canon").alias("person_id"), "num_date_birth", "num_date_death",
@@ -68,7 +69,7 @@ def entity_eras(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_sort_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per entity, from its priority-one record: smallest chapter name and date key."""
-    links = link_entities(spark, data_dir)
+    links = materialize(link_entities(spark, data_dir))
     groups = links.select("name_kind", "name_id", "step").distinct()
     first = links.filter(F.col("prio_role") == 1).select(
         "name_kind", "name_id", "step", F.col("role_kind").alias("person_kind"), F.col("role_id").alias("person_id"))
@@ -90,7 +91,7 @@ def office_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     reg_o = (register_office_records(spark, data_dir).select(*cols, "role_name")
              .withColumns({"person_kind": F.lit(REGISTER), "source": F.lit("register_office")}))
     o = canon_o.unionByName(reg_o)
-    pairs = canonical_pairs(spark, data_dir)
+    pairs = materialize(canonical_pairs(spark, data_dir))
     x = (o.join(pairs, ["person_kind", "person_id"])
          .join(chapters(spark, data_dir), "institution_id", "left"))
     x = x.withColumn("__norm", role_clean("role_name"))

@@ -11,6 +11,8 @@ Kinds are spelled ``'canon'``, ``'register'`` and ``'bishop'`` throughout.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,24 +40,47 @@ def online_bishop_links(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id_bishop").alias("b"), F.col("gsn").alias("b_gsn"))
 
 
-def cohort_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(gsn, r)``: live numbers owned by cohort register persons."""
-    cohort = register_cohort(spark, data_dir).select(F.col("person_id").alias("r"), "item_id")
-    return live_numbers(spark, data_dir).join(cohort, "item_id").select("gsn", "r").distinct()
-
-
-def edge_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct ``(edge_kind, from_id, to_id)`` over the online records."""
-    canons = online_canon_links(spark, data_dir)
-    bishops = online_bishop_links(spark, data_dir)
-    numbers = cohort_numbers(spark, data_dir)
+@dataclass
+class LinkInputs:
+    """The three record sets and the edge tables, each computed once and checkpointed,
+    because every cascade step reads them again."""
+    canons: DataFrame   # (c, c_gsn, cited)
+    bishops: DataFrame  # (b, b_gsn)
+    cohort: DataFrame   # (r, item_id, public_number)
+    cb: DataFrame       # (c, b)
+    cr: DataFrame       # (c, r)
+    br: DataFrame       # (b, r)
+
+
+def link_inputs(spark: SparkSession, data_dir: str) -> LinkInputs:
+    canons = materialize(online_canon_links(spark, data_dir))
+    bishops = materialize(online_bishop_links(spark, data_dir))
+    cohort = materialize(register_cohort(spark, data_dir).select(
+        F.col("person_id").alias("r"), "item_id", "public_number"))
+    numbers = live_numbers(spark, data_dir).join(cohort.select("r", "item_id"), "item_id").select("gsn", "r").distinct()
     cb = canons.join(bishops, F.col("cited") == F.col("b")).select(
         F.lit("canon_bishop").alias("edge_kind"), F.col("c").alias("from_id"), F.col("b").alias("to_id"))
     cr = canons.join(numbers, F.col("c_gsn") == F.col("gsn")).select(
         F.lit("canon_register").alias("edge_kind"), F.col("c").alias("from_id"), F.col("r").alias("to_id"))
     br = bishops.join(numbers, F.col("b_gsn") == F.col("gsn")).select(
         F.lit("bishop_register").alias("edge_kind"), F.col("b").alias("from_id"), F.col("r").alias("to_id"))
-    return cb.unionByName(cr).unionByName(br).distinct()
+    e = materialize(cb.unionByName(cr).unionByName(br).distinct())
+
+    def edges(kind, a, b):
+        return e.filter(F.col("edge_kind") == kind).select(F.col("from_id").alias(a), F.col("to_id").alias(b))
+
+    return LinkInputs(canons, bishops, cohort, edges("canon_bishop", "c", "b"), edges("canon_register", "c", "r"),
+                      edges("bishop_register", "b", "r"))
+
+
+def edge_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ``(edge_kind, from_id, to_id)`` over the online records."""
+    li = link_inputs(spark, data_dir)
+    return (li.cb.select(F.lit("canon_bishop").alias("edge_kind"), F.col("c").alias("from_id"), F.col("b").alias("to_id"))
+            .unionByName(li.cr.select(F.lit("canon_register").alias("edge_kind"), F.col("c").alias("from_id"),
+                                      F.col("r").alias("to_id")))
+            .unionByName(li.br.select(F.lit("bishop_register").alias("edge_kind"), F.col("b").alias("from_id"),
+                                      F.col("r").alias("to_id"))))
 
 
 def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +88,6 @@ def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge_table(spark, data_dir)
 
 
-def _edges(spark: SparkSession, data_dir: str):
-    e = materialize(edge_table(spark, data_dir))
-    cb = e.filter(F.col("edge_kind") == "canon_bishop").select(F.col("from_id").alias("c"), F.col("to_id").alias("b"))
-    cr = e.filter(F.col("edge_kind") == "canon_register").select(F.col("from_id").alias("c"), F.col("to_id").alias("r"))
-    br = e.filter(F.col("edge_kind") == "bishop_register").select(F.col("from_id").alias("b"), F.col("to_id").alias("r"))
-    return cb, cr, br
-
-
 def _step1(cb: DataFrame, cr: DataFrame, br: DataFrame) -> DataFrame:
     """Canon citing a bishop, with the bishop's register person, else the canon's; also
     keeps both candidates for the conflict report."""
@@ -79,11 +96,11 @@ def _step1(cb: DataFrame, cr: DataFrame, br: DataFrame) -> DataFrame:
     return x.select("c", "b", "r_b", "r_c")
 
 
-def cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+def cascade(li: LinkInputs) -> DataFrame:
     """``(step, c, r, b)``: the member tuples of every cascade step."""
-    cb, cr, br = _edges(spark, data_dir)
-    canons = online_canon_links(spark, data_dir).select("c")
-    cohort = register_cohort(spark, data_dir).select(F.col("person_id").alias("r"))
+    cb, cr, br = li.cb, li.cr, li.br
+    canons = li.canons.select("c")
+    cohort = li.cohort.select("r")
 
     s1 = _step1(cb, cr, br).select("c", F.coalesce("r_b", "r_c").alias("r"), "b").distinct()
     s2 = cr.join(br, "r").join(s1.select("c"), "c", "left_anti").select("c", "r", "b").distinct()
@@ -113,13 +130,13 @@ def _with_name(t: DataFrame) -> DataFrame:
     return t.withColumns({"name_kind": name_kind, "name_id": name_id})
 
 
-def link_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_entities(spark: SparkSession, data_dir: str, inputs: LinkInputs | None = None) -> DataFrame:
     """``(name_kind, name_id, role_kind, role_id, prio_role, step)``.
 
     Each group (name record and step) lists its members in the order canon, register,
     bishop; ``prio_role`` numbers the kinds present in the group from 1.
     """
-    t = _with_name(cascade(spark, data_dir))
+    t = _with_name(cascade(inputs or link_inputs(spark, data_dir)))
     members = F.array(*[F.struct(F.lit(k).alias("role_kind"), F.col(col).alias("role_id"))
                         for k, col in ((CANON, "c"), (REGISTER, "r"), (BISHOP, "b"))])
     rows = t.select("name_kind", "name_id", "step", F.inline(members)).filter(F.col("role_id").isNotNull()).distinct()
@@ -136,8 +153,8 @@ def link_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report: canons citing a bishop whose register person differs from the canon's own."""
-    cb, cr, br = _edges(spark, data_dir)
-    x = _step1(cb, cr, br)
+    li = link_inputs(spark, data_dir)
+    x = _step1(li.cb, li.cr, li.br)
     return x.filter(F.col("r_b").isNotNull() & F.col("r_c").isNotNull() & (F.col("r_b") != F.col("r_c"))) \
         .select(F.col("c").alias("id_canon"), F.col("b").alias("id_bishop"),
                 F.col("r_b").alias("register_of_bishop"), F.col("r_c").alias("register_of_canon")).distinct()
@@ -153,11 +170,11 @@ def repeated_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per linked entity with its member ids and the entity's public id."""
-    t = _with_name(cascade(spark, data_dir))
+    li = link_inputs(spark, data_dir)
+    t = _with_name(cascade(li))
     g = t.groupBy("name_kind", "name_id", "step").agg(
         F.min("c").alias("canon_id"), F.min("r").alias("register_person_id"), F.min("b").alias("bishop_id"))
-    numbers = register_cohort(spark, data_dir).select(F.col("person_id").alias("register_person_id"),
-                                                      "public_number")
+    numbers = li.cohort.select(F.col("r").alias("register_person_id"), "public_number")
     g = g.join(numbers, "register_person_id", "left")
     pid = (F.when(F.col("bishop_id").isNotNull(), public_id(BISHOP_KIND, "bishop_id", 5))
            .when(F.col("canon_id").isNotNull(), public_id(CANON_KIND, "canon_id", 5))
@@ -166,13 +183,14 @@ def entity_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
                     "register_person_id", "bishop_id", pid.alias("id_public"))
 
 
-def canonical_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def canonical_pairs(spark: SparkSession, data_dir: str, inputs: LinkInputs | None = None) -> DataFrame:
     """Every record mapped to the record that represents it: its bishop, else its canon,
     else itself. Several candidates in one stage: the smallest id wins."""
-    cb, cr, br = _edges(spark, data_dir)
-    canons = online_canon_links(spark, data_dir)
-    bishops = online_bishop_links(spark, data_dir).select("b")
-    cohort = register_cohort(spark, data_dir).select(F.col("person_id").alias("r"))
+    li = inputs or link_inputs(spark, data_dir)
+    cb, cr, br = li.cb, li.cr, li.br
+    canons = li.canons
+    bishops = li.bishops.select("b")
+    cohort = li.cohort.select("r")
 
     def pairs(df, kind, canon_kind, key, target):
         return df.groupBy(F.col(key).alias("person_id")).agg(F.min(target).alias("canon_person_id")).select(

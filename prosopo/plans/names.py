@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cleaning import clean
 from ..functions.names import name_forms
+from ..session import materialize
 from ..sources.tables import load
 from .linkage import BISHOP, CANON, REGISTER, link_entities
 
@@ -63,8 +64,8 @@ def build_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name forms of every linked record keyed by its entity, with cleaned name parts."""
-    links = link_entities(spark, data_dir).select(
-        "name_kind", "name_id", F.col("role_kind").alias("person_kind"), F.col("role_id").alias("person_id"))
+    links = materialize(link_entities(spark, data_dir).select(
+        "name_kind", "name_id", F.col("role_kind").alias("person_kind"), F.col("role_id").alias("person_id")))
     records = all_source_records(spark, data_dir).join(
         links.select("person_kind", "person_id").distinct(), ["person_kind", "person_id"], "left_semi")
     records = records.withColumns({"__cg": clean("givenname"), "__cp": clean("prefixname"), "__cf": clean("familyname")})

@@ -159,7 +159,8 @@ def audit_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each table's date columns are unpivoted to ``(column_name, text)`` and counted per
     distinct text first (a partial aggregation), so the rule chain runs once per distinct
-    text instead of once per row.
+    text instead of once per row. The outcome is filtered after a second aggregation, which
+    keeps the rule expressions out of the pushed-down filter.
     """
     parts = []
     for table, cols in AUDITED:
@@ -171,11 +172,10 @@ def audit_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         allc = allc.unionByName(p)
     stripped = F.regexp_replace(F.col("raw"), r"^[† ]+|[† ]+$", "")
-    x = add_year_bounds(allc.withColumn("text", stripped).filter(~F.col("text").isin("", "?")), "raw", "__y") \
-        .withColumn("r", F.col("__y_rule"))
-    x = x.filter(F.col("r").isNull() | (F.col("r") == 15))
-    return (x.groupBy("table_name", "column_name", "text")
-            .agg(F.sum("n").alias("n"), F.max("r").alias("r"))
+    x = add_year_bounds(allc.withColumn("text", stripped), "raw", "__y")
+    g = (x.groupBy("table_name", "column_name", "text")
+         .agg(F.sum("n").alias("n"), F.max(F.coalesce(F.col("__y_rule"), F.lit(0))).alias("r")))
+    return (g.filter(~F.col("text").isin("", "?") & F.col("r").isin(0, 15))
             .select("table_name", "column_name", "text",
                     F.when(F.col("r") == 15, F.lit("fallback")).otherwise(F.lit("none")).alias("outcome"),
                     F.col("n").cast("bigint").alias("n")))

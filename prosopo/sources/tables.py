@@ -35,3 +35,12 @@ def read_gazetteer_dump(spark: SparkSession, paths: str | list[str], schema: Str
     """Headerless tab-separated per-country gazetteer dumps as one table (no quoting)."""
     return (spark.read.schema(schema).option("header", False).option("sep", "\t")
             .option("quote", "").csv(paths))
+
+
+def stream_path(path: str) -> str:
+    """A path the streaming file source accepts for ``path``.
+
+    The streaming source lists folders or glob patterns; a single landed file is addressed
+    through a glob that matches exactly that file."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"

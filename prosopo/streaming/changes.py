@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.published import TableStore
+from ..sources.tables import stream_path
 
 KEY = "office_id"
 LIVE_COLUMNS = ["office_id", "person_id", "role_name", "date_begin", "date_end", "diocese_name",
@@ -74,5 +75,5 @@ def refresh_register_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register office table kept current by streaming the change export into it."""
     path = f"{data_dir.rstrip('/')}/register_office.parquet"
     schema = spark.read.parquet(path).schema
-    store = run_change_stream(spark, path, schema, new_work_dir(spark, "register_changes"))
+    store = run_change_stream(spark, stream_path(path), schema, new_work_dir(spark, "register_changes"))
     return live_offices(store)

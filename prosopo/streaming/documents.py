@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..session import new_work_dir
 from ..sources.documents import with_outcome
 from ..sources.published import TableStore
+from ..sources.tables import stream_path
 
 KEY = ["endpoint", "object_id"]
 CURRENT_COLUMNS = ["endpoint", "object_id", "doc_id", "fetched_at", "body", "n_fetches", "n_failed"]
@@ -88,5 +89,5 @@ def stream_fetched_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current document per fetched object, built by streaming the fetch results."""
     path = f"{data_dir.rstrip('/')}/fetched_doc.parquet"
     schema = spark.read.parquet(path).schema
-    store = run_document_stream(spark, path, schema, new_work_dir(spark, "fetched_docs"))
+    store = run_document_stream(spark, stream_path(path), schema, new_work_dir(spark, "fetched_docs"))
     return store.read("current").filter(F.col("doc_id").isNotNull()).select(*CURRENT_COLUMNS)
