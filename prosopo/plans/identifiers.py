@@ -15,7 +15,7 @@ from ..functions.identifiers import (PLACEHOLDER, catalogue_ppn, cited_bishop_nu
                                      is_register_number, last_path_segment, public_id, reduce_wikipedia)
 from ..operators.keys import stable_numbers
 from ..sources.tables import load
-from .persons import (BISHOP_KIND, CANON_KIND, DIOCESE_KIND, bishop_records, canon_records, kept_canons,
+from .persons import (WS, BISHOP_KIND, CANON_KIND, DIOCESE_KIND, bishop_records, canon_records, kept_canons,
                       live_numbers, online_bishops)
 
 # ---------------------------------------------------------------- public ids
@@ -258,3 +258,43 @@ def preferred_references(spark: SparkSession, data_dir: str, keep_others: bool =
     if not keep_others:
         return bio
     return bio.unionByName(live.join(bio.select("item_id"), "item_id", "left_anti"))
+
+
+# What current_number_map returns, stated over the raw table.
+CURRENT_NUMBER_MAP_SQL = f"""
+WITH live AS (
+  SELECT number_id, item_id, nullif(regexp_replace(gsn, '^{WS}+|{WS}+$', '', 'g'), '') AS gsn
+  FROM register_number WHERE NOT deleted),
+cur AS (SELECT item_id, arg_min(gsn, number_id) AS current_gsn FROM live GROUP BY item_id)
+SELECT number_id, item_id, gsn, current_gsn, coalesce(gsn = current_gsn, false) AS is_current
+FROM live JOIN cur USING (item_id)
+"""
+
+# What assign_stable_numbers returns, stated over the raw table.
+ASSIGN_STABLE_NUMBERS_SQL = """
+WITH top AS (SELECT coalesce(max(published_number), 0) AS m FROM register_person)
+SELECT person_id, published_number AS public_number, false AS is_new
+FROM register_person WHERE NOT deleted AND published_number IS NOT NULL
+UNION ALL
+SELECT person_id, (SELECT m FROM top) + row_number() OVER (ORDER BY person_id), true
+FROM register_person WHERE NOT deleted AND published_number IS NULL
+"""
+
+# What public_ids returns, stated over the raw tables.
+PUBLIC_IDS_SQL = """
+WITH ids AS (
+  SELECT DISTINCT 'CANON' AS kind, id_canon AS id, 5 AS w FROM canon_source
+  UNION ALL SELECT DISTINCT 'EPISC', id_bishop, 5 FROM bishop_source
+  UNION ALL SELECT DISTINCT 'DIOC', diocese_id, 3 FROM diocese_source)
+SELECT kind, id, 'HPR-' || kind || '-' ||
+       CASE WHEN length(CAST(id AS VARCHAR)) >= w THEN CAST(id AS VARCHAR) ELSE lpad(CAST(id AS VARCHAR), w, '0') END
+       || '-001' AS id_public
+FROM ids
+"""
+
+# What preferred_references returns (without keep_others), stated over the raw table.
+PREFERRED_REFERENCES_SQL = """
+SELECT DISTINCT item_id, book_id, pages, id_in_book
+FROM register_citation
+WHERE NOT deleted AND lower(item_status) = 'online' AND pages LIKE '%<b>%'
+"""

@@ -16,9 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.identifiers import cited_bishop_number, fix_register_number, public_id
+from ..functions.identifiers import public_id
 from ..session import materialize
-from .persons import (BISHOP_KIND, CANON_KIND, REGISTER_KIND, bishop_records, canon_records, live_numbers,
+from .persons import (BISHOP_KIND, CANON_KIND, REGISTER_KIND, live_numbers, online_bishops, online_canons,
                       register_cohort)
 
 CANON, REGISTER, BISHOP = "canon", "register", "bishop"
@@ -29,15 +29,13 @@ NAME_KIND = {1: BISHOP, 2: BISHOP, 3: CANON, 4: BISHOP, 5: CANON, 6: REGISTER}
 
 def online_canon_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(c, c_gsn, cited)``: online canons with normalised number and cited bishop id."""
-    return canon_records(spark, data_dir).filter("is_online").select(
-        F.col("id_canon").alias("c"), fix_register_number("gsn_id").alias("c_gsn"),
-        cited_bishop_number("bishop_public_id").try_cast("bigint").alias("cited"))
+    return online_canons(spark, data_dir).select(
+        F.col("id_canon").alias("c"), F.col("gsn").alias("c_gsn"), F.col("cited_bishop").alias("cited"))
 
 
 def online_bishop_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(b, b_gsn)``: online bishops with their normalised register number."""
-    return bishop_records(spark, data_dir).filter("is_online").select(
-        F.col("id_bishop").alias("b"), F.col("gsn").alias("b_gsn"))
+    return online_bishops(spark, data_dir).select(F.col("id_bishop").alias("b"), F.col("gsn").alias("b_gsn"))
 
 
 @dataclass
@@ -53,8 +51,8 @@ class LinkInputs:
 
 
 def link_inputs(spark: SparkSession, data_dir: str) -> LinkInputs:
-    canons = materialize(online_canon_links(spark, data_dir))
-    bishops = materialize(online_bishop_links(spark, data_dir))
+    canons = online_canon_links(spark, data_dir)
+    bishops = online_bishop_links(spark, data_dir)
     cohort = materialize(register_cohort(spark, data_dir).select(
         F.col("person_id").alias("r"), "item_id", "public_number"))
     numbers = live_numbers(spark, data_dir).join(cohort.select("r", "item_id"), "item_id").select("gsn", "r").distinct()

@@ -97,9 +97,11 @@ def quarantined_canons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def online_canons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Online canons with their cleaned and normalised register number and cited bishop."""
-    return canon_records(spark, data_dir).filter("is_online").select(
-        "id_canon", "id_public", F.col("gsn_id").alias("gsn_clean"),
+    """Online kept canons with their cleaned and normalised register number and cited
+    bishop; only the columns linkage needs, so no merge or date work is planned."""
+    canons, _ = kept_canons(spark, data_dir)
+    return canons.filter(F.coalesce(F.col("status") == "online", F.lit(False))).select(
+        "id_canon", public_id(CANON_KIND, "id_canon", 5).alias("id_public"), F.col("gsn_id").alias("gsn_clean"),
         fix_register_number("gsn_id").alias("gsn"),
         cited_bishop_number("bishop_public_id").try_cast("bigint").alias("cited_bishop"))
 
@@ -296,3 +298,28 @@ def resolve_merge_chains(spark: SparkSession, data_dir: str, max_rounds: int = 6
         F.when(F.col("ptr").isNull(), F.col("id_canon")).when(resolved, F.col("ptr")).alias("final_id"),
         F.when(resolved, F.col("hops")).cast("int").alias("hops"),
         (~resolved).alias("in_cycle"))
+
+
+# Unicode white space as one bracket expression, for SQL engines whose \s is ASCII only.
+WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+# What keep_valid returns, stated over the raw table.
+KEEP_VALID_SQL = f"""
+SELECT person_id, item_id, givenname, familyname, item_status
+FROM register_person
+WHERE NOT deleted
+  AND lower(regexp_replace(item_status, '^{WS}+|{WS}+$', '', 'g')) = 'online'
+  AND (nullif(regexp_replace(regexp_replace(givenname, '^{WS}+|{WS}+$', '', 'g'), '^-+|-+$', '', 'g'), '') IS NOT NULL
+    OR nullif(regexp_replace(regexp_replace(familyname, '^{WS}+|{WS}+$', '', 'g'), '^-+|-+$', '', 'g'), '') IS NOT NULL)
+"""
+
+# What derive_status returns, stated over the raw tables.
+DERIVE_STATUS_SQL = f"""
+SELECT 'canon' AS person_kind, id_canon AS person_id,
+       coalesce(regexp_replace(status, '^{WS}+|{WS}+$', '', 'g') = 'online', false) AS is_online,
+       CASE WHEN ready = 1 THEN 'fertig' END AS edit_status
+FROM canon_source
+UNION ALL
+SELECT 'bishop', id_bishop, coalesce(ready = 1, false), CASE WHEN ready = 1 THEN 'fertig' END
+FROM bishop_source
+"""

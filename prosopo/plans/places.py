@@ -174,3 +174,57 @@ def priest_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_ordinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One priest record per priest with name, ordination span and entry count."""
     return priest_records(spark, data_dir)
+
+
+# What import_gazetteer returns, stated over the raw table.
+IMPORT_GAZETTEER_SQL = """
+SELECT geonames_id, name,
+       CASE WHEN feature_class = 'P' THEN 'place' WHEN feature_code IN ('MSTY', 'CVNT') THEN 'monastery'
+            WHEN feature_code = 'HSTS' THEN 'historic' ELSE 'region' END AS kind,
+       country_code, admin1_code, latitude, longitude, population
+FROM gazetteer_place
+WHERE feature_class = 'P' OR feature_code IN ('MSTY', 'CVNT', 'HSTS') OR (feature_class = 'A' AND feature_code = 'ADM1')
+"""
+
+# Birthplace points of the ordination list, typed by the same pattern as parse_birth_points.
+_POINTS_SQL = r"""
+WITH pts AS (
+  SELECT entry_id, priest_id, toponym, weight,
+         CAST(regexp_extract(birth_point, '(?i)^\s*point\s*\(\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s+([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*\)\s*$', 1) AS DOUBLE) AS lon,
+         CAST(regexp_extract(birth_point, '(?i)^\s*point\s*\(\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s+([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*\)\s*$', 2) AS DOUBLE) AS lat
+  FROM ordination
+  WHERE regexp_matches(birth_point, '(?i)^\s*point\s*\(\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s+([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*\)\s*$'))
+"""
+
+# What nearest_place returns, by brute force over every point and place.
+NEAREST_PLACE_SQL = _POINTS_SQL + """
+SELECT entry_id, arg_min(geonames_id, (d, geonames_id)) AS geonames_id, min(d) AS distance,
+       min(d) < 0.007 AS accepted, min(d) > 0.02 AS far
+FROM (SELECT entry_id, geonames_id, sqrt(pow(lon - longitude, 2) + pow(lat - latitude, 2)) AS d
+      FROM pts CROSS JOIN gazetteer_place) x
+GROUP BY entry_id
+"""
+
+# What radius_match_points returns, by brute force over every point and place.
+RADIUS_MATCH_POINTS_SQL = _POINTS_SQL + """
+, hits AS (
+  SELECT entry_id, geonames_id, sqrt(pow(lon - longitude, 2) + pow(lat - latitude, 2)) AS distance
+  FROM pts CROSS JOIN gazetteer_place
+  WHERE sqrt(pow(lon - longitude, 2) + pow(lat - latitude, 2)) <= 0.01)
+SELECT p.entry_id, h.geonames_id, h.distance,
+       (SELECT count(*) FROM hits c WHERE c.entry_id = p.entry_id) AS n_match
+FROM pts p LEFT JOIN hits h USING (entry_id)
+"""
+
+# What match_dioceses_by_name returns, stated over the raw tables.
+MATCH_DIOCESES_BY_NAME_SQL = """
+WITH c AS (
+  SELECT d.diocese_id, g.geonames_id,
+         sqrt(pow(d.longitude - g.longitude, 2) + pow(d.latitude - g.latitude, 2)) AS distance
+  FROM diocese_source d JOIN gazetteer_place g ON g.name = d.name),
+b AS (SELECT diocese_id, arg_min(geonames_id, (distance, geonames_id)) AS geonames_id, min(distance) AS distance,
+             count(*) AS n FROM c GROUP BY diocese_id)
+SELECT d.diocese_id, b.geonames_id, b.distance, coalesce(b.n, 0) AS n_candidates,
+       coalesce(b.n, 0) = 0 AS no_match, coalesce(b.n = 1 AND b.distance > 0.05, false) AS lone_far
+FROM diocese_source d LEFT JOIN b USING (diocese_id)
+"""

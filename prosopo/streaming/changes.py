@@ -77,3 +77,12 @@ def refresh_register_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = spark.read.parquet(path).schema
     store = run_change_stream(spark, stream_path(path), schema, new_work_dir(spark, "register_changes"))
     return live_offices(store)
+
+
+# What refresh_register_changes returns, stated over the whole change export at once.
+REFRESH_REGISTER_CHANGES_SQL = """
+SELECT office_id, person_id, role_name, date_begin, date_end, diocese_name, institution_name, place_name,
+       monastery_id, changed_at
+FROM (SELECT DISTINCT * FROM register_office)
+QUALIFY row_number() OVER (PARTITION BY office_id ORDER BY changed_at DESC) = 1 AND NOT deleted
+"""
