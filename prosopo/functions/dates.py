@@ -172,18 +172,29 @@ def add_year_bounds(df: DataFrame, src, prefix: str, corrected: bool = False, de
     df = df.withColumn(idx, pick)
 
     i = F.col(idx)
+    # The capture groups of the matched rule only, extracted once per row.
+    gcols = [f"__{prefix}_g{n}" for n in range(2)]
+    groups = [None, None]
+    for k, r in enumerate(rules, start=1):
+        for n in range(min(2, _ngroups(r.pattern))):
+            e = F.regexp_extract(s, r.pattern, n + 1)
+            groups[n] = F.when(i == k, e) if groups[n] is None else groups[n].when(i == k, e)
+    fb = F.regexp_extract(s, FALLBACK_PATTERN, 1)
+    k_fb = len(rules) + 1
+    groups[0] = groups[0].when(i == k_fb, fb)
+    df = df.withColumns({gcols[n]: groups[n].try_cast("bigint") for n in range(2)}).drop(text)
+
+    g = [F.col(c) for c in gcols]
     lower = upper = rule = None
     for k, r in enumerate(rules, start=1):
-        g = _groups(s, r.pattern)
         lo, hi = r.lower(g), r.upper(g)
         lower = F.when(i == k, lo) if lower is None else lower.when(i == k, lo)
         upper = F.when(i == k, hi) if upper is None else upper.when(i == k, hi)
         rule = F.when(i == k, F.lit(r.rule)) if rule is None else rule.when(i == k, F.lit(r.rule))
-    fb = F.regexp_extract(s, FALLBACK_PATTERN, 1).try_cast("bigint")
-    k = len(rules) + 1
-    lower, upper, rule = lower.when(i == k, fb), upper.when(i == k, fb), rule.when(i == k, F.lit(FALLBACK_RULE))
+    lower, upper = lower.when(i == k_fb, g[0]), upper.when(i == k_fb, g[0])
+    rule = rule.when(i == k_fb, F.lit(FALLBACK_RULE))
     return df.withColumns({f"{prefix}_lower": lower.try_cast("int"), f"{prefix}_upper": upper.try_cast("int"),
-                           f"{prefix}_rule": rule.cast("int")}).drop(text, idx)
+                           f"{prefix}_rule": rule.cast("int")}).drop(idx, *gcols)
 
 
 # Sort-key rules: (pattern, qualifier). Century phrases take year = (C - 1) * 100; the
@@ -245,14 +256,25 @@ def add_sort_key(df: DataFrame, src, out: str) -> DataFrame:
         pick = pick.when(s.rlike(p), F.lit(k))
     df = df.withColumn(idx, pick.otherwise(F.lit(0)))
     i = F.col(idx)
+    gcols = [f"__{out}_g{n}" for n in range(2)]
+    groups = [None, None]
+    for k, (p, _, _) in enumerate(rules, start=1):
+        for n in range(min(2, _ngroups(p))):
+            e = F.regexp_extract(s, p, n + 1)
+            groups[n] = F.when(i == k, e) if groups[n] is None else groups[n].when(i == k, e)
+    df = df.withColumns({gcols[n]: groups[n].try_cast("bigint") for n in range(2)}).drop(text)
+    g = [F.col(c) for c in gcols]
     year = None
     qual = None
     for k, (p, q, fn) in enumerate(rules, start=1):
-        y = fn(_groups(s, p))
+        y = fn(g)
         year = F.when(i == k, y) if year is None else year.when(i == k, y)
         qual = F.when(i == k, F.lit(q)) if qual is None else qual.when(i == k, F.lit(q))
-    key = F.when(year.isNull() | (year > MAX_SORT_YEAR), F.lit(NOT_FOUND_KEY)).otherwise(year * 1000 + qual)
-    return df.withColumn(out, key.cast("int")).drop(text, idx)
+    yc, qc = f"__{out}_y", f"__{out}_q"
+    df = df.withColumns({yc: year, qc: qual}).drop(idx, *gcols)
+    y = F.col(yc)
+    key = F.when(y.isNull() | (y > MAX_SORT_YEAR), F.lit(NOT_FOUND_KEY)).otherwise(y * 1000 + F.col(qc))
+    return df.withColumn(out, key.cast("int")).drop(yc, qc)
 
 
 def period_key(begin_key: Column, end_key: Column, mode: str = "fallback") -> Column:

@@ -34,15 +34,21 @@ _INTEGER_TYPES = (ByteType, ShortType, IntegerType, LongType)
 
 def profile(df: DataFrame) -> DataFrame:
     """One row per column: counts, nulls, exact distinct values, extremes as text, longest
-    text and integer sums, all computed in a single aggregation pass."""
+    text and integer sums.
+
+    Typed statistics come from one aggregation pass. Exact distinct counts come from one
+    more: every value is stacked as ``(column, text)`` and de-duplicated by a shuffle on
+    that pair, instead of one distinct aggregation per column (which would expand every row
+    once per column).
+    """
+    fields = df.schema.fields
     aggs = []
-    for i, f in enumerate(df.schema.fields):
+    for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         is_text = isinstance(f.dataType, StringType)
         is_int = isinstance(f.dataType, _INTEGER_TYPES) and not isinstance(f.dataType, BooleanType)
         aggs += [
             F.count(c).alias(f"nn{i}"),
-            F.count_distinct(c).alias(f"nd{i}"),
             F.min(c).cast("string").alias(f"mn{i}"),
             F.max(c).cast("string").alias(f"mx{i}"),
             (F.max(F.length(c)) if is_text else F.lit(None).cast("int")).alias(f"ml{i}"),
@@ -50,12 +56,19 @@ def profile(df: DataFrame) -> DataFrame:
         ]
     one = df.agg(F.count(F.lit(1)).alias("n_rows"), *aggs)
     rows = F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.col("n_rows").alias("n_rows"),
-                 (F.col("n_rows") - F.col(f"nn{i}")).alias("n_null"), F.col(f"nd{i}").alias("n_distinct"),
+        F.struct(F.lit(i).alias("__i"), F.lit(f.name).alias("column_name"), F.col("n_rows").alias("n_rows"),
+                 (F.col("n_rows") - F.col(f"nn{i}")).alias("n_null"),
                  F.col(f"mn{i}").alias("min_value"), F.col(f"mx{i}").alias("max_value"),
                  F.col(f"ml{i}").cast("int").alias("max_length"), F.col(f"sm{i}").alias("sum_value"))
-        for i, f in enumerate(df.schema.fields)])
-    return one.select(F.inline(rows))
+        for i, f in enumerate(fields)])
+    stats = one.select(F.inline(rows))
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("__i"), F.col(f"`{f.name}`").cast("string").alias("v")) for i, f in enumerate(fields)])))
+    distinct = (stacked.filter(F.col("v").isNotNull()).distinct()
+                .groupBy("__i").agg(F.count(F.lit(1)).alias("n_distinct")))
+    return stats.join(distinct, "__i", "left").select(
+        "column_name", "n_rows", "n_null", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
+        "min_value", "max_value", "max_length", "sum_value")
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
