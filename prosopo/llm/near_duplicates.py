@@ -5,9 +5,9 @@ one slot per coordinate, gives all coordinates of a signature: coordinate k is t
 value that the second permutation, shifted by k, takes on the document's slots. Documents
 that agree on a band of coordinates are candidates, and the full shingle sets decide.
 
-Equal shingle sets become one class first. In a bucket of many classes not every pair is
-compared: some members serve as centres, every other member is compared with them, and
-only buckets whose members still lie in different components go on with more centres.
+Equal shingle sets become one class first, so that copies cost nothing further. Classes
+are compared inside tasks, block by block, and only links that connect them leave a task:
+a large group of near copies never becomes a table of pairs.
 """
 
 from __future__ import annotations
@@ -16,16 +16,18 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prosopo.llm.components import connected_components
-from prosopo.llm.tables import documents, stored
+from prosopo.llm.tables import documents, sorted_groups, stored
 from prosopo.llm.text import mix, shingles, text_slices, word_hashes
 
 BANDS, ROWS = 32, 4
 UNIVERSE_BITS = 22
+BLOCK_BYTES, BLOCK_ROWS = 8 << 20, 2048
 _CHUNK = 1 << 14
+_RARE = 24
 _shifted: dict[int, np.ndarray] = {}
 
 
@@ -93,16 +95,50 @@ def _full_sets(size: int):
     return run
 
 
-def _verify(percent: int):
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of values that each two of the sets have in common.
+
+    Rare values add to the few pairs that hold them, frequent ones go through a matrix product."""
+    n = len(sets)
+    owner = np.repeat(np.arange(n), [len(s) for s in sets])
+    _, value, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.argsort(value, kind="stable")
+    owner, first = owner[order], np.concatenate([[0], np.cumsum(holders)[:-1]])
+    common = np.zeros(n * n, np.int64)
+    for count in range(2, min(_RARE, n) + 1):
+        rows = owner[first[holders == count][:, None] + np.arange(count)]
+        x, y = np.triu_indices(count, 1)
+        for at in range(0, len(rows), 1 << 14):
+            part = rows[at:at + (1 << 14)]
+            where, times = np.unique(part[:, x] * n + part[:, y], return_counts=True)
+            common[where] += times
+    common = common.reshape(n, n)
+    frequent = np.flatnonzero(holders > _RARE)
+    for at in range(0, len(frequent), 1 << 10):
+        part = frequent[at:at + (1 << 10)]
+        has = np.zeros((n, len(part)), np.float32)
+        for column, (a, count) in enumerate(zip(first[part], holders[part], strict=True)):
+            has[owner[a:a + count], column] = 1
+        common += np.triu(has @ has.T, 1).astype(np.int64)
+    return common + common.T
+
+
+def _linked(percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "left_set"):
-            keep = []
-            for x, y in zip(batch.column("left_set"), batch.column("right_set"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True)) if (
-                    100 * min(len(x), len(y)) >= percent * max(len(x), len(y))) else 0
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        for group in sorted_groups(batches, "work"):
+            sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in group.column("shingles")]
+            sizes, common = np.array([len(s) for s in sets]), shared_counts(sets)
+            near = 100 * common >= percent * (sizes[:, None] + sizes - common)
+            np.fill_diagonal(near, False)
+            root = np.full(len(sets), -1)
+            for start in np.flatnonzero(near.any(axis=1)):
+                front = np.array([start]) if root[start] < 0 else np.zeros(0, int)
+                while len(front):
+                    root[front] = start
+                    front = np.flatnonzero(near[front].any(axis=0) & (root < 0))
+            rows = np.flatnonzero(root >= 0)
+            ids = group.column("id").combine_chunks()
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), ids.take(pa.array(root[rows]))], ["a", "b"])
     return run
 
 
@@ -145,30 +181,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _link(texts: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
-    """Verified links that connect all linked classes of the buckets."""
-    spark: SparkSession = texts.sparkSession
+    """Verified links that connect all linked classes of the buckets.
+
+    Classes that buckets join directly or through others form a cluster. A cluster is cut
+    into blocks of bounded size, and every two blocks of it meet in one task."""
     id_type = texts.schema["id"].dataType.simpleString()
-    sets = stored(texts.join(candidates.select("id").distinct(), "id").mapInArrow(
-        _full_sets(size), f"id {id_type}, shingles binary"), "sets")
-    links = spark.createDataFrame([], f"a {id_type}, b {id_type}")
-    active, centres = candidates.withColumn("label", F.col("id")), 1
-    order = Window.partitionBy("bucket").orderBy("id")
-    while not active.isEmpty():
-        chosen = stored(active.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= centres), "centres")
-        pairs = (active.join(chosen.select("bucket", F.col("id").alias("b"), F.col("label").alias("other")), "bucket")
-                 .filter("id <> b and label <> other")
-                 .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct())
-        left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left_set"))
-        right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right_set"))
-        found = pairs.join(left, "a").join(right, "b").mapInArrow(_verify(percent), f"a {id_type}, b {id_type}")
-        links = stored(links.union(found.select("a", "b")), "links")
-        labels = connected_components(links).select(F.col("node").alias("id"), "component")
-        rest = (active.join(chosen.select("bucket", "id"), ["bucket", "id"], "left_anti").drop("label")
-                .join(labels, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("label")))
-        split = rest.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).filter("lo < hi")
-        active = stored(rest.join(split.select("bucket"), "bucket"), "active")
-        centres *= 4
-    return links
+    lowest = candidates.groupBy("bucket").agg(F.min("id").alias("lowest"))
+    clusters = connected_components(candidates.join(lowest, "bucket").select("id", "lowest"))
+    members = clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+    sets = stored(texts.join(members.select("id"), "id").mapInArrow(
+        _full_sets(size), f"id {id_type}, shingles binary").join(members, "id"), "sets")
+    blocks = F.greatest(F.ceil(F.sum(F.length("shingles")) / BLOCK_BYTES), F.ceil(F.count(F.lit(1)) / BLOCK_ROWS)).cast("int")
+    own = F.pmod(F.xxhash64("id"), "blocks")
+    meeting = (sets.join(sets.groupBy("cluster").agg(blocks.alias("blocks")), "cluster")
+               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+               .select(F.xxhash64("cluster", F.least(own, "other"), F.greatest(own, "other")).alias("work"), "id", "shingles"))
+    return stored(meeting.repartition("work").sortWithinPartitions("work").mapInArrow(
+        _linked(percent), f"a {id_type}, b {id_type}"), "links")
 
 
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

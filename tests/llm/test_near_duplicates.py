@@ -2,9 +2,10 @@ import itertools
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from prosopo.llm.near_duplicates import near_duplicates
+from prosopo.llm.near_duplicates import near_duplicates, shared_counts
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -69,3 +70,17 @@ def test_odd_ids_clashing_columns_and_empty_table(spark):
     got = sorted(near_duplicates(docs, "key", "body").collect(), key=str)
     assert [(r.key, r.component_id, r.kept) for r in got] == [(3, 3, True), (7, 3, False), (7, 3, False), (None, None, True)]
     assert near_duplicates(docs.filter(F.lit(False)), "key", "body").count() == 0
+
+
+def test_groups_do_not_depend_on_the_block_size(spark, monkeypatch):
+    monkeypatch.setattr("prosopo.llm.near_duplicates.BLOCK_ROWS", 5)
+    rows = _corpus()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert _result(near_duplicates(docs, size=4)) == _by_all_pairs(rows, 4, 80)
+
+
+def test_shared_counts_of_rare_and_frequent_values():
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.integers(0, 300, rng.integers(1, 200))).astype(np.uint64) for _ in range(90)]
+    want = [[0 if a is b else len(np.intersect1d(a, b)) for b in sets] for a in sets]
+    assert shared_counts(sets).tolist() == want
