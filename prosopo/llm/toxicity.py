@@ -8,6 +8,7 @@ turns these maxima into a probability. One strong phrase is enough, however long
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -48,6 +49,18 @@ def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, begin
 
 
+def _all_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same for many texts, a few megabytes at a time."""
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    words, begin, total = [], [np.zeros(1, np.int64)], 0
+    for part in text_slices([batch], "text"):
+        own, first = _buckets(part.column("text"))
+        words.append(own[:-1])
+        begin.append(first[1:] + total)
+        total += first[-1]
+    return np.concatenate([*words, own[-1:]]), np.concatenate(begin)
+
+
 def _responses(model: Model, words: np.ndarray) -> np.ndarray:
     """Every filter's response to the window that begins at each word."""
     embedded = sum(model.embeddings[words[:, part]] for part in range(words.shape[1]))
@@ -82,7 +95,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, languages: list[str | None], epochs:
     """Train on labelled texts. A fifth of them only calibrates the probability and the
     thresholds: each language gets the one that parts its labels best."""
     rng = np.random.Generator(np.random.PCG64(seed))
-    words, begin = _buckets(texts)
+    words, begin = _all_buckets(texts)
     mask = np.zeros((max(WIDTHS), 1, FILTERS * len(WIDTHS)), np.float32)
     for n, width in enumerate(WIDTHS):
         mask[:width, :, n * FILTERS:(n + 1) * FILTERS] = 1
@@ -172,16 +185,19 @@ def _threshold(score: np.ndarray, toxic: np.ndarray) -> float:
 def train_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                 sample: int = SAMPLE) -> Model:
     """Fit on at most ``sample`` documents that ``labels`` (id, ``toxic`` 0 or 1) marks, drawn by
-    the hash of their ids. Rows without an id or label don't count."""
+    the hash of their ids, in one task. Rows without an id or label don't count."""
     marked = labels.filter(F.col("toxic").isNotNull() & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max("toxic").alias("mark"))
     chosen = marked.orderBy(F.xxhash64(id_col), id_col).limit(sample)
     rows = (docs.select(id_col, F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).join(F.broadcast(chosen), id_col)
-            .groupBy(id_col).agg(F.first("text").alias("text"), F.first("lang").alias("lang"), F.first("mark").alias("mark"))
-            .orderBy(id_col).toArrow().combine_chunks())
-    if not rows.num_rows:
-        return fit(pa.array([""]), np.zeros(1), [None], epochs=0)
-    texts = rows.column("text").cast(pa.large_string()).combine_chunks()
-    return fit(texts, rows.column("mark").to_numpy().astype(np.float64), rows.column("lang").to_pylist())
+            .groupBy(id_col).agg(F.first("text").alias("text"), F.first("lang").alias("lang"), F.first("mark").alias("mark")))
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by(id_col)
+        texts, lang = table.column("text").combine_chunks(), table.column("lang").to_pylist()
+        return pa.table({"model": [pickle.dumps(fit(texts, table.column("mark").to_numpy().astype(np.float64), lang))]})
+
+    trained = rows.groupBy().applyInArrow(run, "model binary").first()
+    return pickle.loads(trained["model"]) if trained else fit(pa.array([""]), np.zeros(1), [None], epochs=0)
 
 
 def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text", lang_col: str | None = "lang") -> DataFrame:
