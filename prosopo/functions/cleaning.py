@@ -52,3 +52,8 @@ def upper_first(c) -> Column:
     """Upper-case the first character only and keep the rest."""
     c = col_of(c)
     return F.concat(F.upper(F.substring(c, 1, 1)), F.substring(c, 2, 1 << 30))
+
+
+def casefold(c) -> Column:
+    """Text for comparison without regard to case; ``ß`` equals ``ss``."""
+    return F.replace(F.lower(col_of(c)), F.lit("ß"), F.lit("ss"))

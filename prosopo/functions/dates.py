@@ -14,27 +14,25 @@ position, then that rule's values) so the generated code stays small.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .cleaning import col_of
 
-# Building blocks of the patterns: a one- or two-digit century followed by ". Jh" or
-# ". Jahrh", a year of three or more digits without a leading zero, and the month names and
-# abbreviations that may stand between a preposition and a year.
-CENTURY = r"([1-9][0-9]?)\. (?:Jahrh|Jh)"
-YEAR = r"([1-9][0-9][0-9]+)"
-MONTHS = (
-    r"(?:Januar|Februar|März|April|Mai|Juni|Juli|August|September|Oktober|November|Dezember"
-    r"|Jan\.|Feb\.|Mrz\.|Apr\.|Jun\.|Jul\.|Aug\.|Sep\.|Okt\.|Nov\.|Dez\.)"
-)
-BEFORE_WORDS = r"(?:vor|bis|spätestens|spät\.|v\.)"
-AFTER_WORDS = r"(?:nach|frühestens|seit|ab)"
-CIRCA_WORDS = r"(?:circa|ca\.|wahrscheinlich|wohl|etwa|evtl\.)"
-ORDINAL_QUARTER = [r"(?:1\.|erstes)", r"(?:2\.|zweites)", r"(?:3\.|drittes)", r"(?:4\.|viertes)"]
-ORDINAL_HALF = [r"(?:1\.|erste)", r"(?:2\.|zweite)"]
+# What the phrases are made of. A phrase below is plain text; ``_phrase`` makes its pattern.
+_CENTURY = r"([1-9]\d?)\. J(?:ahr)?h"
+_YEAR = r"([1-9]\d{2,})"
+_MONTHS = ("Januar", "Februar", "März", "April", "Mai", "Juni", "Juli", "August", "September", "Oktober", "November", "Dezember",
+           "Jan.", "Feb.", "Mrz.", "Apr.", "Jun.", "Jul.", "Aug.", "Sep.", "Okt.", "Nov.", "Dez.")
+_BEFORE = ("vor", "bis", "spätestens", "spät.", "v.")
+_AFTER = ("nach", "frühestens", "seit", "ab")
+_ABOUT = ("circa", "ca.", "wahrscheinlich", "wohl", "etwa", "evtl.")
+_NEUTER = ("erstes", "zweites", "drittes", "viertes")
+_FEMININE = ("erste", "zweite")
 
 NOT_FOUND_KEY = 9000900
 UNKNOWN_KEY = NOT_FOUND_KEY
@@ -45,76 +43,78 @@ _STRIP = r"^[† ]+|[† ]+$"
 _PARENS = r"\((.+)\)"
 
 
-def _ci(p: str) -> str:
-    """Case-insensitive with Unicode case folding (so ``HÄLFTE`` matches ``Hälfte``)."""
-    return "(?iu)" + p
+class Rule(NamedTuple):
+    """A phrase, and what its numbers mean: year bounds, or a year and its qualifier."""
 
-
-@dataclass(frozen=True)
-class BoundRule:
-    rule: int
+    number: int
     pattern: str
-    lower: object  # callable(list[Column]) -> Column of long
-    upper: object
+    first: Callable[[list[Column]], Column]
+    second: Callable[[list[Column]], Column]
+
+
+def _any_of(words: tuple[str, ...] | list[str]) -> str:
+    return "(?:" + "|".join(map(re.escape, words)) + ")"
+
+
+def _phrase(words: tuple[str, ...] | list[str], number: str, between: str = "") -> str:
+    """Any of the words, then the number, whatever the case. ``between`` may stand before the number."""
+    return f"(?iu){_any_of(words)}{between} +{number}"
+
+
+def _of_century(*words: str) -> str:
+    return _phrase(words, _CENTURY, "(?: +des)?")
+
+
+def _ordinals(n: int, names: tuple[str, ...], noun: str) -> list[str]:
+    """``1. Viertel`` and ``erstes Viertel``, for the n-th of the names."""
+    return [f"{n}. {noun}", f"{names[n - 1]} {noun}"]
 
 
-def _bound_rules(corrected: bool = False) -> list[BoundRule]:
+_DAY_AND_MONTH = rf"(?: [1-9]\d?\.)?(?: {_any_of(_MONTHS)})?"
+_TWO_CENTURIES = rf"(?iu)([1-9]\d?)\.(?:/| oder ){_CENTURY}"
+_BETWEEN = f"zwischen {_YEAR} und {_YEAR}"
+_LEADING_CENTURY = f"^ *{_CENTURY}"
+_LEADING = "^(?:erwählt |belegt | *)"
+
+
+def _within(number: int, pattern: str, first: int, last: int) -> Rule:
+    """Years ``first`` to ``last`` of the century named."""
+    return Rule(number, pattern, lambda g: (g[0] - 1) * 100 + first, lambda g: (g[0] - 1) * 100 + last)
+
+
+def _around(number: int, pattern: str, earlier: int, later: int) -> Rule:
+    return Rule(number, pattern, lambda g: g[0] - earlier, lambda g: g[0] + later)
+
+
+def _bound_rules(corrected: bool = False) -> list[Rule]:
     """The ordered year-bound rules. ``corrected`` splits a century into equal thirds
     for ``Anfang``/``Beginn``, ``Mitte`` and ``Ende`` instead of the historical formula."""
-    rules: list[BoundRule] = []
-    b = lambda c: (c - 1) * 100  # noqa: E731 - first year of the century minus one
-    # 1: turn of the century, "15./16. Jh." or "15. oder 16. Jh."
-    rules.append(BoundRule(1, _ci(r"([1-9][0-9]?)\.(?:/| oder )" + CENTURY),
-                           lambda g: (g[0] - 1) * 100 + 1, lambda g: g[1] * 100 - 1))
-    # 2: quarters
-    for q, word in enumerate(ORDINAL_QUARTER, start=1):
-        rules.append(BoundRule(2, _ci(word + r" Viertel +(?:des )?" + CENTURY),
-                               (lambda q: lambda g: b(g[0]) + 25 * (q - 1) + 1)(q),
-                               (lambda q: lambda g: b(g[0]) + 25 * q)(q)))
-    # 3: beginning, middle, end
+    parts = {"Anfang": (1, 33), "Beginn": (34, 66), "Mitte": (67, 100), "Ende": (100, 132)}
     if corrected:
-        spans = {"Anfang": (1, 33), "Beginn": (1, 33), "Mitte": (34, 66), "Ende": (67, 100)}
-    else:
-        spans = {"Anfang": (1, 33), "Beginn": (34, 66), "Mitte": (67, 100), "Ende": (100, 132)}
-    for word in ("Anfang", "Beginn", "Mitte", "Ende"):
-        lo, hi = spans[word]
-        rules.append(BoundRule(3, _ci(word + r" (?:des )?" + CENTURY),
-                               (lambda lo: lambda g: b(g[0]) + lo)(lo),
-                               (lambda hi: lambda g: b(g[0]) + hi)(hi)))
-    # 4: halves
-    for q, word in enumerate(ORDINAL_HALF, start=1):
-        rules.append(BoundRule(4, _ci(word + r" Hälfte +(?:des )?" + CENTURY),
-                               (lambda q: lambda g: b(g[0]) + 50 * (q - 1) + 1)(q),
-                               (lambda q: lambda g: b(g[0]) + 50 * q)(q)))
-    # 5: "zwischen 1401 und 1410", case-sensitive
-    rules.append(BoundRule(5, r"zwischen " + YEAR + r" und " + YEAR, lambda g: g[0], lambda g: g[1]))
-    # 6, 7: early and late century
-    rules.append(BoundRule(6, _ci(r"frühes " + CENTURY), lambda g: b(g[0]) + 1, lambda g: b(g[0]) + 20))
-    rules.append(BoundRule(7, _ci(r"spätes " + CENTURY), lambda g: b(g[0]) + 81, lambda g: b(g[0]) + 100))
-    # 8: before, with an optional day and month
-    rules.append(BoundRule(8, _ci(BEFORE_WORDS + r"(?: [1-9][0-9]?\.)? " + MONTHS + r"? ?" + YEAR),
-                           lambda g: g[0] - 50, lambda g: g[0]))
-    # 9: after
-    rules.append(BoundRule(9, _ci(AFTER_WORDS + " " + YEAR), lambda g: g[0], lambda g: g[0] + 50))
-    # 10: around
-    rules.append(BoundRule(10, _ci(r"um " + YEAR), lambda g: g[0] - 5, lambda g: g[0] + 5))
-    # 11: circa and its synonyms
-    rules.append(BoundRule(11, _ci(CIRCA_WORDS + " " + YEAR), lambda g: g[0] - 5, lambda g: g[0] + 5))
-    # 12: a leading century, case-sensitive
-    rules.append(BoundRule(12, r"^ *" + CENTURY, lambda g: b(g[0]) + 1, lambda g: b(g[0]) + 100))
-    # 13: a leading year, optionally after "erwählt" or "belegt", case-sensitive
-    rules.append(BoundRule(13, r"^(?: *|erwählt |belegt )" + YEAR, lambda g: g[0], lambda g: g[0]))
-    return rules
+        parts = {"Anfang": (1, 33), "Beginn": (1, 33), "Mitte": (34, 66), "Ende": (67, 100)}
+    return [
+        Rule(1, _TWO_CENTURIES, lambda g: (g[0] - 1) * 100 + 1, lambda g: g[1] * 100 - 1),
+        *[_within(2, _of_century(*_ordinals(q, _NEUTER, "Viertel")), 25 * q - 24, 25 * q) for q in (1, 2, 3, 4)],
+        *[_within(3, _of_century(word), *years) for word, years in parts.items()],
+        *[_within(4, _of_century(*_ordinals(h, _FEMININE, "Hälfte")), 50 * h - 49, 50 * h) for h in (1, 2)],
+        Rule(5, _BETWEEN, lambda g: g[0], lambda g: g[1]),
+        _within(6, _phrase(["frühes"], _CENTURY), 1, 20),
+        _within(7, _phrase(["spätes"], _CENTURY), 81, 100),
+        _around(8, _phrase(_BEFORE, _YEAR, _DAY_AND_MONTH), 50, 0),
+        _around(9, _phrase(_AFTER, _YEAR), 0, 50),
+        _around(10, _phrase(["um"], _YEAR), 5, 5),
+        _around(11, _phrase(_ABOUT, _YEAR), 5, 5),
+        _within(12, _LEADING_CENTURY, 1, 100),
+        _around(13, _LEADING + _YEAR, 0, 0),
+    ]
 
 
 FALLBACK_RULE = 15
-FALLBACK_PATTERN = r"([1-9][0-9][0-9][0-9]?)"
+FALLBACK_PATTERN = r"([1-9]\d{2,3})"
 PAREN_RULE = 14
 
 
 def _ngroups(pattern: str) -> int:
-    import re
-
     return re.compile(pattern.replace("(?iu)", "")).groups
 
 
@@ -142,26 +142,27 @@ def _settled(s: Column, any_rule: str) -> Column:
     return s.isNull() | s.rlike(any_rule) | ~s.rlike(_PARENS) | s.isin("", "?")
 
 
-def add_year_bounds(df: DataFrame, src, prefix: str, corrected: bool = False, depth: int = 3) -> DataFrame:
+def _without_parentheses(s: Column, any_rule: str) -> Column:
+    """Drop the outer parentheses for as long as no rule matches; at most as often as there are any."""
+    opened = F.length(s) - F.length(F.replace(s, F.lit("("), F.lit("")))
+    return F.when(_settled(s, any_rule), s).otherwise(F.aggregate(
+        F.sequence(F.lit(1), F.greatest(opened, F.lit(1))), s,
+        lambda text, _: F.when(_settled(text, any_rule), text).otherwise(_strip(F.regexp_replace(text, _PARENS, "$1")))))
+
+
+def add_year_bounds(df: DataFrame, src, prefix: str, corrected: bool = False) -> DataFrame:
     """Adds ``<prefix>_lower``, ``<prefix>_upper`` and ``<prefix>_rule`` (int) for a free-text
     date column: null, empty and ``?`` give nulls; ``rule`` is the number of the rule that
     matched, 15 for the bare-number fallback, null when nothing matched.
 
-    Three projections keep the generated code small: the text after stripping and after up
-    to ``depth`` parenthesis removals (rule 14), then the position of the first matching
-    rule, then the bounds of that one rule only.
+    Separate projections keep the generated code small: the text after stripping and, where
+    nothing else matches, without its parentheses (rule 14); then the position of the first
+    matching rule; then the bounds of that one rule only.
     """
     rules = _bound_rules(corrected)
-    any_rule = _any_rule(rules)
-    levels = [f"__{prefix}_l{i}" for i in range(depth + 1)]
-    df = df.withColumn(levels[0], _strip(col_of(src)))
-    for i in range(1, depth + 1):
-        df = df.withColumn(levels[i], _strip(F.regexp_replace(F.col(levels[i - 1]), _PARENS, "$1")))
-    text = f"__{prefix}_t"
-    out = F.col(levels[-1])
-    for name in reversed(levels[:-1]):
-        out = F.when(_settled(F.col(name), any_rule), F.col(name)).otherwise(out)
-    df = df.withColumn(text, out).drop(*levels)
+    text, stripped = f"__{prefix}_t", f"__{prefix}_s"
+    df = df.withColumn(stripped, _strip(col_of(src)))
+    df = df.withColumn(text, _without_parentheses(F.col(stripped), _any_rule(rules))).drop(stripped)
 
     s = F.col(text)
     idx = f"__{prefix}_i"
@@ -187,60 +188,45 @@ def add_year_bounds(df: DataFrame, src, prefix: str, corrected: bool = False, de
     g = [F.col(c) for c in gcols]
     lower = upper = rule = None
     for k, r in enumerate(rules, start=1):
-        lo, hi = r.lower(g), r.upper(g)
+        lo, hi = r.first(g), r.second(g)
         lower = F.when(i == k, lo) if lower is None else lower.when(i == k, lo)
         upper = F.when(i == k, hi) if upper is None else upper.when(i == k, hi)
-        rule = F.when(i == k, F.lit(r.rule)) if rule is None else rule.when(i == k, F.lit(r.rule))
+        rule = F.when(i == k, F.lit(r.number)) if rule is None else rule.when(i == k, F.lit(r.number))
     lower, upper = lower.when(i == k_fb, g[0]), upper.when(i == k_fb, g[0])
     rule = rule.when(i == k_fb, F.lit(FALLBACK_RULE))
     return df.withColumns({f"{prefix}_lower": lower.try_cast("int"), f"{prefix}_upper": upper.try_cast("int"),
                            f"{prefix}_rule": rule.cast("int")}).drop(idx, *gcols)
 
 
-# Sort-key rules: (pattern, qualifier). Century phrases take year = (C - 1) * 100; the
-# capture group holding the century or year is always the first one.
-_SORT_CENTURY = [
-    (_ci(r"([1-9][0-9]?)\.(?:/| oder )[1-9][0-9]?\. (?:Jahrh|Jh)"), 850),
-    (_ci(ORDINAL_QUARTER[0] + r" Viertel +(?:des )?" + CENTURY), 530),
-    (_ci(ORDINAL_QUARTER[1] + r" Viertel +(?:des )?" + CENTURY), 560),
-    (_ci(ORDINAL_QUARTER[2] + r" Viertel +(?:des )?" + CENTURY), 580),
-    (_ci(ORDINAL_QUARTER[3] + r" Viertel +(?:des )?" + CENTURY), 595),
-    (_ci(r"Anfang (?:des )?" + CENTURY), 500),
-    (_ci(r"Beginn (?:des )?" + CENTURY), 500),
-    (_ci(r"Mitte (?:des )?" + CENTURY), 570),
-    (_ci(r"Ende (?:des )?" + CENTURY), 594),
-    (_ci(r"(?:1\.|erstes) Drittel +(?:des )?" + CENTURY), 500),
-    (_ci(r"(?:2\.|zweites) Drittel +(?:des )?" + CENTURY), 570),
-    (_ci(r"(?:3\.|drittes) Drittel +(?:des )?" + CENTURY), 594),
-    (_ci(ORDINAL_HALF[0] + r" Hälfte +(?:des )?" + CENTURY), 550),
-    (_ci(ORDINAL_HALF[1] + r" Hälfte +(?:des )?" + CENTURY), 590),
-    (r"wohl im " + CENTURY, 810),
-    (_ci(r"frühes " + CENTURY), 555),
-    (_ci(r"spätes " + CENTURY), 593),
-    (r"^ *" + CENTURY, 800),
-]
-_SORT_YEAR = [
-    (_ci(r"(?:kurz vor|bis kurz vor)(?:[1-9][0-9]?\.)? " + MONTHS + r"? ?" + YEAR), 105),
-    (_ci(BEFORE_WORDS + r"(?: [1-9][0-9]?\.)? " + MONTHS + r"? ?" + YEAR), 100),
-    (_ci(r"um " + YEAR), 210),
-    (_ci(CIRCA_WORDS + " " + YEAR), 200),
-    (_ci(r"erstmals erwähnt " + YEAR), 110),
-    (_ci(r"(?:kurz nach|bald nach) " + YEAR), 303),
-    (r"Anfang der " + YEAR + r"er Jahre", 305),
-    (_ci(AFTER_WORDS + " " + YEAR), 309),
-    (YEAR + r"er Jahre", 310),
-    (r"^(?: *|erwählt |belegt )" + YEAR, 150),
-    (r"^(?: *|erwählt |belegt )([1-9][0-9]+)", 150),
-]
-_BETWEEN = r"zwischen " + YEAR + r" und " + YEAR
-
-
-def _sort_rules() -> list[tuple[str, int, object]]:
-    """``(pattern, qualifier, year)`` in order; ``year`` maps the capture groups to a year."""
-    out = [(_BETWEEN, 150, lambda g: F.floor((g[0] + g[1]) / 2))]
-    out += [(p, q, lambda g: (g[0] - 1) * 100) for p, q in _SORT_CENTURY]
-    out += [(p, q, lambda g: g[0]) for p, q in _SORT_YEAR]
-    return out
+def _sort_rules() -> list[tuple[str, int, Callable[[list[Column]], Column]]]:
+    """``(pattern, qualifier, year)`` in order; ``year`` maps the phrase's numbers to a year."""
+    between = [(_BETWEEN, 150)]
+    centuries = [
+        (_TWO_CENTURIES, 850),
+        *[(_of_century(*_ordinals(n, _NEUTER, "Viertel")), q) for n, q in enumerate((530, 560, 580, 595), 1)],
+        *[(_of_century(word), q) for word, q in (("Anfang", 500), ("Beginn", 500), ("Mitte", 570), ("Ende", 594))],
+        *[(_of_century(*_ordinals(n, _NEUTER, "Drittel")), q) for n, q in enumerate((500, 570, 594), 1)],
+        *[(_of_century(*_ordinals(n, _FEMININE, "Hälfte")), q) for n, q in enumerate((550, 590), 1)],
+        (f"wohl im {_CENTURY}", 810),
+        (_phrase(["frühes"], _CENTURY), 555),
+        (_phrase(["spätes"], _CENTURY), 593),
+        (_LEADING_CENTURY, 800),
+    ]
+    years = [
+        (_phrase(["kurz vor"], _YEAR, _DAY_AND_MONTH), 105),
+        (_phrase(_BEFORE, _YEAR, _DAY_AND_MONTH), 100),
+        (_phrase(["um"], _YEAR), 210),
+        (_phrase(_ABOUT, _YEAR), 200),
+        (_phrase(["erstmals erwähnt"], _YEAR), 110),
+        (_phrase(["kurz nach", "bald nach"], _YEAR), 303),
+        (f"Anfang der {_YEAR}er Jahre", 305),
+        (_phrase(_AFTER, _YEAR), 309),
+        (f"{_YEAR}er Jahre", 310),
+        (_LEADING + _YEAR, 150),
+        (_LEADING + r"([1-9]\d+)", 150),
+    ]
+    return ([(p, q, lambda g: F.floor((g[0] + g[1]) / 2)) for p, q in between]
+            + [(p, q, lambda g: (g[0] - 1) * 100) for p, q in centuries] + [(p, q, lambda g: g[0]) for p, q in years])
 
 
 def add_sort_key(df: DataFrame, src, out: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.cleaning import clean, clean_strings, upper_first
+from ..functions.cleaning import casefold, clean, clean_strings, upper_first
 from ..functions.dates import NOT_FOUND_KEY, add_sort_key, add_year_bounds, period_key
 from ..operators.keys import dense_rank, last_per_key
 from ..sources.tables import load
@@ -38,7 +38,7 @@ def with_office_dates(df: DataFrame) -> DataFrame:
 def diocese_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(__dkey, diocese_id)``: lower-cased cleaned diocese names, smallest id per name."""
     d = load(spark, data_dir, "diocese_source")
-    return (d.select(F.lower(clean("name")).alias("__dkey"), "diocese_id")
+    return (d.select(casefold(clean("name")).alias("__dkey"), "diocese_id")
             .groupBy("__dkey").agg(F.min("diocese_id").alias("diocese_id")))
 
 
@@ -54,8 +54,8 @@ def _person_ids(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def _with_diocese(spark: SparkSession, data_dir: str, o: DataFrame) -> DataFrame:
-    return (o.withColumn("__dkey", F.lower("diocese_name"))
-            .join(F.broadcast(diocese_names(spark, data_dir)), "__dkey", "left").drop("__dkey"))
+    return (o.withColumn("__dkey", casefold("diocese_name"))
+            .join(diocese_names(spark, data_dir), "__dkey", "left").drop("__dkey"))
 
 
 CANON_OFFICE_COLUMNS = ["office_id", "person_id", "role_name", "role_norm_id", "diocese_id", "diocese_name",
@@ -175,7 +175,7 @@ def audit_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     x = add_year_bounds(allc.withColumn("text", stripped), "raw", "__y")
     g = (x.groupBy("table_name", "column_name", "text")
          .agg(F.sum("n").alias("n"), F.max(F.coalesce(F.col("__y_rule"), F.lit(0))).alias("r")))
-    return (g.filter(~F.col("text").isin("", "?") & F.col("r").isin(0, 15))
+    return (g.filter((F.col("text") != "") & F.col("r").isin(0, 15))
             .select("table_name", "column_name", "text",
                     F.when(F.col("r") == 15, F.lit("fallback")).otherwise(F.lit("none")).alias("outcome"),
                     F.col("n").cast("bigint").alias("n")))
@@ -220,10 +220,10 @@ def lookup_dioceses(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = names.filter(F.col("diocese_name").isNotNull()).groupBy("diocese_name") \
         .agg(F.count(F.lit(1)).alias("n"))
     dio = diocese_names(spark, data_dir)
-    direct = F.broadcast(dio.select(F.col("__dkey").alias("__k1"), F.col("diocese_id").alias("__d1")))
-    bare = F.broadcast(dio.select(F.col("__dkey").alias("__k2"), F.col("diocese_id").alias("__d2")))
-    x = counted.withColumns({"__k1": F.lower("diocese_name"),
-                             "__k2": F.lower(F.regexp_replace("diocese_name", r"(?iu)^Bistum ", ""))})
+    direct = dio.select(F.col("__dkey").alias("__k1"), F.col("diocese_id").alias("__d1"))
+    bare = dio.select(F.col("__dkey").alias("__k2"), F.col("diocese_id").alias("__d2"))
+    x = counted.withColumns({"__k1": casefold("diocese_name"),
+                             "__k2": casefold(F.regexp_replace("diocese_name", r"(?iu)^Bistum ", ""))})
     x = x.join(direct, "__k1", "left").join(bare, "__k2", "left")
     return x.select("diocese_name", F.coalesce("__d1", "__d2").alias("diocese_id"),
                     F.col("n").cast("bigint").alias("n"))

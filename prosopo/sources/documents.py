@@ -34,8 +34,9 @@ def failure_reason(status: Column, body: Column) -> Column:
     """Why a fetch is unusable, or null for a good fetch."""
     return (F.when(status != 200, F.concat(F.lit("status "), status.cast("string")))
             .when(body.isNull(), F.lit("null body"))
-            .when(~F.ltrim(body).startswith("{"), F.lit("not a JSON object"))
-            .when(F.try_parse_json(body).isNull(), F.lit("unparsable body")))
+            .when(~body.rlike(r"^\s*\{"), F.lit("not a JSON object"))
+            # As the only element of an array, the body is one whole value with nothing behind it.
+            .when(~F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False)), F.lit("unparsable body")))
 
 
 def with_outcome(fetched: DataFrame) -> DataFrame:

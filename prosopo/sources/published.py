@@ -43,6 +43,12 @@ class TableStore:
                 out.append(int(name[2:]))
         return sorted(out)
 
+    def next_version(self) -> int:
+        """A number above every manifest, also above those that a stopped commit left unfinished."""
+        fs, mdir = self._fs(), self._path(f"{self.root}/_manifests")
+        names = [st.getPath().getName() for st in fs.listStatus(mdir)] if fs.exists(mdir) else []
+        return 1 + max((int(n[2:]) for n in names if n.startswith("v=")), default=0)
+
     def manifest(self, version: int | None = None) -> dict[str, str]:
         """``{table: path}`` of a version (default: the latest)."""
         vs = self.versions()
@@ -67,8 +73,7 @@ class TableStore:
         The frames may read the store's current tables: they are written to new paths, so a
         job never overwrites a table it is reading.
         """
-        vs = self.versions()
-        v = (vs[-1] + 1) if vs else 1
+        v = self.next_version()
         paths = {k: p for k, p in self.manifest().items() if k not in drop}
         for name, df in changed.items():
             path = f"{self.root}/{name}/v={v:06d}-{uuid.uuid4().hex[:8]}"

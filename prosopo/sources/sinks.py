@@ -78,7 +78,7 @@ def update_statements(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
 # Settings of the editors' delimited report: ';' separated, quoted only where needed,
 # quotes doubled, nulls empty.
 CSV_OPTIONS = {"header": "true", "sep": ";", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
-               "multiLine": "true"}
+               "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_delimited(df: DataFrame, path: str) -> None:

@@ -86,10 +86,8 @@ def test_sort_keys(spark):
         assert got[i] == key, text
 
 
-@pytest.mark.parametrize("depth", [1, 3])
-def test_nested_parentheses(spark, depth):
-    df = spark.createDataFrame([("((1480))",)], "t string")
-    r = add_year_bounds(df, "t", "y", depth=depth).first()
-    # Two levels of parentheses: a single removal leaves only the bare-number fallback.
-    expected = (1480, 1480, 13) if depth >= 2 else (1480, 1480, 15)
+@pytest.mark.parametrize(("text", "expected"), [
+    ("((1480))", (1480, 1480, 13)), ("((((((vor) 1480)))))", (1430, 1480, 8)), ("(((", (None, None, None)), ("(um (1480)", (1480, 1480, 15))])
+def test_nested_parentheses(spark, text, expected):
+    r = add_year_bounds(spark.createDataFrame([(text,)], "t string"), "t", "y").first()
     assert (r["y_lower"], r["y_upper"], r["y_rule"]) == expected
