@@ -64,12 +64,14 @@ def nearest(points: DataFrame, places: DataFrame, start_cell: float = 0.01, grow
     A point is resolved at a grid level when its best 3x3 hit lies within the cell side,
     because no place outside the 3x3 block can then be closer. Unresolved points move on to
     a coarser grid; only they take part in the next round, so the work shrinks quickly.
-    Once the cell side exceeds the largest possible distance on the globe, every point
-    with any place at all is resolved, so the loop ends after a few rounds.
+    The grid grows until every point has its place, however far away. Points without finite
+    coordinates have no nearest place, and without places no point has one.
     """
     point_id = names.get("point_id", "point_id")
     place_id = names.get("place_id", "place_id")
-    todo = points.select(point_id, names.get("point_lon", "p_lon"), names.get("point_lat", "p_lat"))
+    lon, lat = names.get("point_lon", "p_lon"), names.get("point_lat", "p_lat")
+    todo = points.select(point_id, lon, lat).filter((F.abs(lon) < float("inf")) & (F.abs(lat) < float("inf")))
+    no_places = places.isEmpty()
     done = []
     size = start_cell
     while True:
@@ -78,7 +80,7 @@ def nearest(points: DataFrame, places: DataFrame, start_cell: float = 0.01, grow
             point_id, F.col(f"b.{place_id}").alias(place_id), F.col("b.distance").alias("distance"))
         final = materialize(best)
         done.append(final)
-        if size > MAX_DEGREE_DISTANCE:
+        if no_places:
             break
         todo = materialize(todo.join(final.select(point_id), point_id, "left_anti"))
         if todo.isEmpty():
@@ -89,6 +91,3 @@ def nearest(points: DataFrame, places: DataFrame, start_cell: float = 0.01, grow
         out = out.unionByName(d)
     return out
 
-
-# No two points on the globe are further apart than this, in plain degrees.
-MAX_DEGREE_DISTANCE = (360.0 ** 2 + 180.0 ** 2) ** 0.5

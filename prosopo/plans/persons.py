@@ -266,29 +266,27 @@ def item_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return own.unionByName(copies).distinct()
 
 
-def resolve_merge_chains(spark: SparkSession, data_dir: str, max_rounds: int = 64) -> DataFrame:
+def resolve_merge_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final surviving record of each canon by pointer doubling over merge edges.
 
     Each round replaces a canon's pointer by its pointer's pointer, so a chain of length L
-    resolves in about log2(L) rounds of one join each. Pointers still moving after the
-    rounds needed for the longest possible chain lie on or lead into a cycle.
+    resolves in about log2(L) rounds of one join each. In every round some chain ends, so
+    once as many pointers move as before, all of them lie on or lead into a cycle.
     """
 
     marks = merge_marks(kept_canons(spark, data_dir)[0])
     state = marks.select("id_canon", F.col("merged_into_id").alias("ptr"),
                          F.when(F.col("merged_into_id").isNotNull(), 1).otherwise(0).alias("hops"))
-    n_edges = state.filter(F.col("ptr").isNotNull()).count()
-    rounds = 0
-    while (1 << rounds) <= n_edges and rounds < max_rounds:
-        nxt = state.select(F.col("id_canon").alias("__p"), F.col("ptr").alias("__pp"),
-                           F.col("hops").alias("__ph"))
-        state = materialize(
+    moving = -1
+    while True:
+        nxt = state.select(F.col("id_canon").alias("__p"), F.col("ptr").alias("__pp"), F.col("hops").alias("__ph"))
+        moved = materialize(
             state.join(nxt, F.col("ptr") == F.col("__p"), "left").select(
-                "id_canon",
-                F.when(F.col("__pp").isNotNull(), F.col("__pp")).otherwise(F.col("ptr")).alias("ptr"),
-                (F.col("hops") + F.coalesce("__ph", F.lit(0))).alias("hops")))
-        rounds += 1
-    roots = state.filter(F.col("ptr").isNull()).select(F.col("id_canon").alias("__root"))
+                "id_canon", F.coalesce("__pp", "ptr").alias("ptr"), F.col("__pp").isNotNull().alias("moved"),
+                (F.col("hops") + F.coalesce("__ph", F.lit(0))).cast("bigint").alias("hops")))
+        state, before, moving = moved.drop("moved"), moving, moved.filter("moved").count()
+        if moving in (0, before):
+            break
     tail = state.select(F.col("id_canon").alias("__id"), F.col("ptr").alias("__next"))
     x = state.join(tail, F.col("ptr") == F.col("__id"), "left")
     # Resolved: no pointer (a root itself) or pointing at a root.
