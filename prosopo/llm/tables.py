@@ -16,7 +16,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps then neither recompute it nor depend on the executor that made it."""
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
