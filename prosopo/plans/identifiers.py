@@ -153,7 +153,7 @@ def normalize_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 AUTHORITIES = {"gnd_id": 1, "wikidata_id": 2, "url_wikipedia": 3, "viaf_id": 4, "gsn_id": 200}
 
 
-def _authority_rows(df: DataFrame, kind: str, id_col: str) -> DataFrame:
+def authority_rows(df: DataFrame, kind: str, id_col: str) -> DataFrame:
     """``(person_kind, person_id, authority_id, value)`` of one cleaned source."""
     cols = []
     for name, authority in AUTHORITIES.items():
@@ -167,8 +167,8 @@ def _authority_rows(df: DataFrame, kind: str, id_col: str) -> DataFrame:
 
 def unpivot_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long identifier rows of every imported bishop and canon."""
-    return _authority_rows(canon_records(spark, data_dir), "canon", "id_canon").unionByName(
-        _authority_rows(bishop_records(spark, data_dir), "bishop", "id_bishop"))
+    return authority_rows(canon_records(spark, data_dir), "canon", "id_canon").unionByName(
+        authority_rows(bishop_records(spark, data_dir), "bishop", "id_bishop"))
 
 
 # Property names and their type numbers.
@@ -177,7 +177,11 @@ PROPERTIES = {"academic_title": 1, "comment_name": 2, "comment_person": 3, "edit
 
 def unpivot_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long property rows of every imported canon; long text kept whole."""
-    canons, _ = kept_canons(spark, data_dir)
+    return property_rows(kept_canons(spark, data_dir)[0])
+
+
+def property_rows(canons: DataFrame) -> DataFrame:
+    """One row per filled property of each canon."""
     props = F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).alias("value"),
                                F.lit(t).alias("property_type_id")) for n, t in PROPERTIES.items()])
     return canons.select("id_canon", F.inline(props)).filter(F.col("value").isNotNull())

@@ -24,13 +24,18 @@ NAME_COLUMNS = {
 
 def explode_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per given-name and family-name variant of every register person."""
-    p = load(spark, data_dir, "register_person")
-    given = p.filter(F.col("givenname_variants").isNotNull()).select(
-        "person_id", F.lit("given").alias("kind"), F.posexplode(F.split("givenname_variants", ",")))
-    family = p.filter(F.col("familyname_variants").isNotNull()).select(
-        "person_id", F.lit("family").alias("kind"), F.posexplode(F.split("familyname_variants", "[,;]")))
+    return variant_rows(load(spark, data_dir, "register_person"), REGISTER)
+
+
+def variant_rows(persons: DataFrame, kind: str) -> DataFrame:
+    """The name variants of one source's persons, each with its position in its list."""
+    _, id_col, _, given_col, _, _, family_col = NAME_COLUMNS[kind]
+    given = persons.filter(F.col(given_col).isNotNull()).select(
+        id_col, F.lit("given").alias("kind"), F.posexplode(F.split(given_col, ",")))
+    family = persons.filter(F.col(family_col).isNotNull()).select(
+        id_col, F.lit("family").alias("kind"), F.posexplode(F.split(family_col, "[,;]")))
     return given.unionByName(family).select(
-        "person_id", "kind", (F.col("pos") + 1).cast("int").alias("pos"),
+        id_col, "kind", (F.col("pos") + 1).cast("int").alias("pos"),
         F.regexp_replace(F.col("col"), r"(?U)^\s+|\s+$", "").alias("name"))
 
 

@@ -183,17 +183,14 @@ def cohort_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
         "person_id", "published_number")
 
 
-
-
 def register_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned register persons with numeric life dates."""
     return add_life_dates(clean_strings(load(spark, data_dir, "register_person")))
 
 
-def cohort_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cohort loaded as persons: cleaned names and life dates, public number and id."""
-    cohort = register_cohort(spark, data_dir)
-    return register_records(spark, data_dir).join(cohort.drop("item_id"), "person_id").withColumn(
+def with_public_number(persons: DataFrame, cohort: DataFrame) -> DataFrame:
+    """The persons of the cohort with their public number and id."""
+    return persons.join(cohort.drop("item_id"), "person_id").withColumn(
         "id_public", public_id(REGISTER_KIND, "public_number", 5))
 
 
