@@ -2,20 +2,19 @@
 
 Every distinct word of a text votes on each bit by its hash, with its length as weight. Two
 texts that share most words agree in most bits. For the search a fingerprint is cut into
-blocks. If two differ in at most ``radius`` bits, some blocks are untouched, so that they
-meet in the table keyed by those blocks.
+blocks. If two differ in at most ``radius`` bits, some block differs in one bit at most, so
+that they meet when every block is looked up as it is and with each of its bits flipped.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prosopo.llm.tables import documents, stored
@@ -122,33 +121,44 @@ def compare_with_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return inside.union(ends).withColumnRenamed("id", id_col)
 
 
-def within_radius(queries: DataFrame, index: DataFrame, radius: int = 8, blocks: int | None = None) -> DataFrame:
+def within_radius(queries: DataFrame, index: DataFrame, radius: int = 24, blocks: int | None = None) -> DataFrame:
     """All pairs ``(query, found, distance)`` of a fingerprint in ``queries`` and one in ``index``
     that differ in at most ``radius`` bits.
 
     Both have a column ``fingerprint`` of hexadecimal digits; repeats and nulls don't matter.
-    There is a table for every choice of ``blocks - radius`` blocks; by default of one block
-    each. More blocks make longer keys, hence fewer candidates and more tables."""
-    blocks = blocks or radius + 1
+    There are as few ``blocks`` as let one differ in a single bit, but at least five. More
+    blocks are shorter, hence more candidates; those beyond ``radius + 1`` aren't looked up."""
+    blocks = blocks or max(5, radius // 2 + 1)
     digits = BITS // 4
     cuts = [round(i * digits / blocks) for i in range(blocks + 1)]
-
-    def tables(df: DataFrame, name: str) -> DataFrame:
-        keys = [F.concat(F.lit(f"{n}:"), *[F.substring("fingerprint", cuts[b] + 1, cuts[b + 1] - cuts[b]) for b in choice])
-                for n, choice in enumerate(combinations(range(blocks), blocks - radius))]
+    widths = [b - a for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    # The blocks' tolerances, each plus one, add up to one more than the radius. The longest blocks are the tolerant ones.
+    order = sorted(range(blocks), key=lambda b: -widths[b])[:radius + 1]
+    if 2 * len(order) <= radius or max(widths) > 15:
+        raise ValueError(f"{blocks} blocks don't suit a radius of {radius} bits")
+    tolerant = order[:radius + 1 - len(order)]
+
+    def lookups(b: int, flips: bool) -> Column:
+        value = F.conv(F.substring("fingerprint", cuts[b] + 1, widths[b]), 16, 10).cast("long")
+        masks = [0] + [1 << bit for bit in range(4 * widths[b]) if flips and b in tolerant]
+        return F.transform(F.array(*[F.lit(m).cast("long") for m in masks]),
+                           lambda m: F.struct(F.lit(b).alias("block"), value.bitwiseXOR(m).alias("value")))
+
+    def table(df: DataFrame, name: str, flips: bool) -> DataFrame:
+        keys = [lookups(b, flips) for b in order]
         return (df.select("fingerprint").filter(F.col("fingerprint").isNotNull()).distinct()
-                .select(F.col("fingerprint").alias(name), F.explode(F.array(*keys)).alias("key")))
+                .select(F.col("fingerprint").alias(name), F.explode(F.concat(*keys)).alias("key")).select(name, "key.*"))
 
     part = [F.bit_count(F.conv(F.substring("query", i, 8), 16, 10).cast("long").bitwiseXOR(
         F.conv(F.substring("found", i, 8), 16, 10).cast("long"))) for i in range(1, digits, 8)]
-    return (tables(queries, "query").join(tables(index, "found"), "key").select("query", "found").distinct()
+    return (table(queries, "query", True).join(table(index, "found", False), ["block", "value"]).select("query", "found").distinct()
             .withColumn("distance", sum(part[1:], part[0])).filter(F.col("distance") <= radius))
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of the whole corpus, compared with edited and neighbouring texts.
 
-    ``n_close`` counts the documents whose fingerprints lie within 8 bits of the document's,
+    ``n_close`` counts the documents whose fingerprints lie within 24 bits of the document's,
     itself included, for every document with an id divisible by 100."""
     compared = stored(compare_with_edited(documents(spark, data_dir)), "fingerprints")
     sizes = compared.groupBy(F.col("fingerprint").alias("found")).agg(F.count(F.lit(1)).alias("n"))

@@ -54,3 +54,12 @@ def test_search_finds_all_fingerprints_within_the_radius(spark):
     want = {w for w in want if w[0] in queries}
     for blocks in (None, 10):
         assert {tuple(r) for r in within_radius(asked, df, 8, blocks).collect()} == want
+
+
+def test_near_copies_are_within_the_default_radius(spark):
+    rng = random.Random(5)
+    base = rng.getrandbits(256)
+    near = [base ^ sum(1 << b for b in rng.sample(range(256), flips)) for flips in range(40)]
+    df = spark.createDataFrame([(f"{p:064x}",) for p in near], "fingerprint string")
+    got = {tuple(r) for r in within_radius(df.filter(F.col("fingerprint") == f"{base:064x}"), df).collect()}
+    assert got == {(f"{base:064x}", f"{p:064x}", flips) for flips, p in enumerate(near) if flips <= 24}
