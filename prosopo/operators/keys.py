@@ -1,21 +1,19 @@
 """Keys: exact-repeat removal, quarantine of conflicting keys, first row per key, dense
 repeatable numbering and stable public numbers.
 
-Numbering never uses a global window or ``monotonically_increasing_id``. Rows are put into
-buckets by key range (boundaries from a bounded sample of keys, a few thousand values at
-most, in the style of a range partitioner), each bucket is counted, a running sum over the
-small count table gives every bucket its offset, and ``row_number`` inside the bucket
-completes the rank. The result only depends on the key order, never on partitioning or on
-the sampled boundaries.
+Numbering never uses a global window or ``monotonically_increasing_id``. Spark deals the rows
+out by ranges of the key, each range is counted, a running sum over the counts gives every
+range its offset, and ``row_number`` inside the range completes the rank. The result only
+depends on the key order, never on where the ranges end.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def drop_repeats(df: DataFrame) -> DataFrame:
     """Whole-row distinct."""
@@ -26,13 +24,15 @@ def split_conflicts(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Drop exact repeats, then separate keys that still have several differing rows.
 
     Returns ``(kept, quarantined)``: kept has one row per key, quarantined every distinct
-    row of a conflicting key.
+    row of a conflicting key. Rows of one key are all equal when the smallest is the largest,
+    which one partial aggregation finds without gathering them. Rows without a key are dropped.
     """
-    distinct = df.dropDuplicates()
-    per_key = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    single = per_key.filter(F.col("__n") == 1).select(key)
-    many = per_key.filter(F.col("__n") > 1).select(key)
-    return distinct.join(single, key, "left_semi"), distinct.join(many, key, "left_semi")
+    row = F.struct(*df.columns)
+    extremes = df.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("__key")).agg(
+        F.min(row).alias("__row"), F.max(row).alias("__last"))
+    same = F.col("__row").eqNullSafe(F.col("__last"))
+    conflicting = extremes.filter(~same).select(F.col("__key").alias(key))
+    return extremes.filter(same).select("__row.*"), df.join(conflicting, key, "left_semi").dropDuplicates()
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -55,45 +55,21 @@ def last_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFra
             .select(*keys, *[F.col(f"__p.__row.{c}").alias(c) for c in cols]))
 
 
-def _bucket_count(n: int, rows_per_bucket: int) -> int:
-    return max(1, min(4096, math.ceil(n / rows_per_bucket)))
-
-
-def _boundaries(df: DataFrame, key: str, n: int, buckets: int) -> list:
-    """About ``buckets - 1`` ascending split points of ``key`` from a bounded sample."""
-    want = 32 * buckets
-    frac = min(1.0, want / max(n, 1))
-    sample = sorted(r[0] for r in df.select(key).sample(False, frac, seed=17).collect() if r[0] is not None)
-    if not sample:
-        return []
-    step = len(sample) / buckets
-    return sorted(set(sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)))
-
-
-def dense_rank(df: DataFrame, key: str, rank_col: str = "rank", start: int = 0,
-               rows_per_bucket: int = 1_000_000) -> DataFrame:
+def dense_rank(df: DataFrame, key: str, rank_col: str = "rank", start: int = 0, partitions: int | None = None) -> DataFrame:
     """Adds ``rank_col`` = ``start`` + 0-based position of ``key`` in ascending order.
 
     ``key`` must be unique and non-null; numbers and strings (code-point order) both work.
+    ``partitions`` fixes the number of key ranges; otherwise Spark chooses it.
     """
-    n = df.count()
-    buckets = _bucket_count(n, rows_per_bucket)
-    k = F.col(key)
-    bounds = _boundaries(df, key, n, buckets) if buckets > 1 else []
-    if bounds:
-        bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda t: t < k))
-    else:
-        bucket = F.lit(0)
-    tagged = df.withColumn("__bucket", bucket.cast("int"))
-    counts = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    # The count table has at most ``buckets`` rows, so this window and the broadcast are small.
+    ranges = materialize(df.repartitionByRange(*filter(None, [partitions]), key).withColumn("__range", F.spark_partition_id()))
+    counts = ranges.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    # One row per partition, so this window and the broadcast are small.
     offsets = counts.select(
-        "__bucket",
-        (F.sum("__n").over(Window.orderBy("__bucket")) - F.col("__n")).alias("__offset"))
-    within = F.row_number().over(Window.partitionBy("__bucket").orderBy(key)) - 1
-    return (tagged.join(F.broadcast(offsets), "__bucket")
+        "__range", (F.sum("__n").over(Window.orderBy("__range")) - F.col("__n")).alias("__offset"))
+    within = F.row_number().over(Window.partitionBy("__range").orderBy(key)) - 1
+    return (ranges.join(F.broadcast(offsets), "__range")
             .withColumn(rank_col, (F.col("__offset") + within + F.lit(start)).cast("bigint"))
-            .drop("__bucket", "__offset"))
+            .drop("__range", "__offset"))
 
 
 def stable_numbers(people: DataFrame, key: str, published: str, number_col: str = "public_number",

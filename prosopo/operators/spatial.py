@@ -12,7 +12,7 @@ Distances are plain Euclidean distances in degrees, as the project has always us
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.points import degree_distance
@@ -51,10 +51,13 @@ def radius_matches(points: DataFrame, places: DataFrame, radius: float, **names)
     match keeps one row with null place and distance and a count of 0."""
     point_id = names.get("point_id", "point_id")
     place_id = names.get("place_id", "place_id")
-    hits = within_radius(points, places, radius, **names)
-    counts = hits.groupBy(point_id).agg(F.count(F.lit(1)).alias("n_match"))
-    return (points.select(point_id).join(hits, point_id, "left").join(counts, point_id, "left")
-            .select(point_id, place_id, "distance", F.coalesce("n_match", F.lit(0)).cast("bigint").alias("n_match")))
+    hits = points.select(point_id).join(within_radius(points, places, radius, **names), point_id, "left")
+    return hits.withColumn("n_match", F.count(place_id).over(Window.partitionBy(point_id)))
+
+
+def _located(df: DataFrame, lon: str, lat: str) -> DataFrame:
+    """The rows with finite coordinates."""
+    return df.filter((F.abs(lon) < float("inf")) & (F.abs(lat) < float("inf")))
 
 
 def nearest(points: DataFrame, places: DataFrame, start_cell: float = 0.01, growth: float = 4.0,
@@ -64,13 +67,14 @@ def nearest(points: DataFrame, places: DataFrame, start_cell: float = 0.01, grow
     A point is resolved at a grid level when its best 3x3 hit lies within the cell side,
     because no place outside the 3x3 block can then be closer. Unresolved points move on to
     a coarser grid; only they take part in the next round, so the work shrinks quickly.
-    The grid grows until every point has its place, however far away. Points without finite
-    coordinates have no nearest place, and without places no point has one.
+    The grid grows until every point has its place, however far away. Points and places
+    without finite coordinates take no part.
     """
     point_id = names.get("point_id", "point_id")
     place_id = names.get("place_id", "place_id")
     lon, lat = names.get("point_lon", "p_lon"), names.get("point_lat", "p_lat")
-    todo = points.select(point_id, lon, lat).filter((F.abs(lon) < float("inf")) & (F.abs(lat) < float("inf")))
+    todo = _located(points.select(point_id, lon, lat), lon, lat)
+    places = _located(places, names.get("place_lon", "q_lon"), names.get("place_lat", "q_lat"))
     no_places = places.isEmpty()
     done = []
     size = start_cell

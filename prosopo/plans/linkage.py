@@ -1,10 +1,12 @@
 """Record linkage of the three person sources: canons, bishops and register persons.
 
 Edges are equi-joins on shared keys (a canon's cited bishop id, a record's register number
-matched to a live number owned by a cohort person). The six-step cascade is a fixed series
-of joins and anti-joins over those edge tables, each step skipping records placed by the
-steps before; it is not a connected-components search. The edge table is checkpointed once
-because every step reads it again.
+matched to a live number owned by a cohort person). Citations count for every bishop, shared
+numbers only for online ones; the first step alone also asks for the register person of a
+cited bishop who is offline. The six-step cascade is a fixed series of joins and anti-joins
+over those edge tables, each step skipping records placed by the steps before; it is not a
+connected-components search. Records and edges are checkpointed once, because every step
+reads them again.
 
 Kinds are spelled ``'canon'``, ``'register'`` and ``'bishop'`` throughout.
 """
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.identifiers import public_id
 from ..session import materialize
-from .persons import (BISHOP_KIND, CANON_KIND, REGISTER_KIND, live_numbers, online_bishops, online_canons,
+from .persons import (BISHOP_KIND, CANON_KIND, REGISTER_KIND, bishop_numbers, live_numbers, online_canons,
                       register_cohort)
 
 CANON, REGISTER, BISHOP = "canon", "register", "bishop"
@@ -27,80 +29,61 @@ KIND_ORDER = {CANON: 1, REGISTER: 2, BISHOP: 3}
 NAME_KIND = {1: BISHOP, 2: BISHOP, 3: CANON, 4: BISHOP, 5: CANON, 6: REGISTER}
 
 
-def online_canon_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(c, c_gsn, cited)``: online canons with normalised number and cited bishop id."""
-    return online_canons(spark, data_dir).select(
-        F.col("id_canon").alias("c"), F.col("gsn").alias("c_gsn"), F.col("cited_bishop").alias("cited"))
-
-
-def online_bishop_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(b, b_gsn)``: online bishops with their normalised register number."""
-    return online_bishops(spark, data_dir).select(F.col("id_bishop").alias("b"), F.col("gsn").alias("b_gsn"))
-
-
 @dataclass
 class LinkInputs:
     """The three record sets and the edge tables, each computed once and checkpointed,
     because every cascade step reads them again."""
-    canons: DataFrame   # (c, c_gsn, cited)
-    bishops: DataFrame  # (b, b_gsn)
-    cohort: DataFrame   # (r, item_id, public_number)
-    cb: DataFrame       # (c, b)
-    cr: DataFrame       # (c, r)
-    br: DataFrame       # (b, r)
+    canons: DataFrame     # (c)
+    bishops: DataFrame    # (b): online or cited by an online canon
+    cohort: DataFrame     # (r, item_id, public_number)
+    cb: DataFrame         # (c, b)
+    cr: DataFrame         # (c, r)
+    br: DataFrame         # (b, r), online bishops
+    br_cited: DataFrame   # (b, r), bishops of cb, online or not
 
 
 def link_inputs(spark: SparkSession, data_dir: str) -> LinkInputs:
-    canons = online_canon_links(spark, data_dir)
-    bishops = online_bishop_links(spark, data_dir)
-    cohort = materialize(register_cohort(spark, data_dir).select(
+    canons = materialize(online_canons(spark, data_dir).select(
+        F.col("id_canon").alias("c"), "gsn_clean", F.col("gsn").alias("c_gsn"), F.col("cited_bishop").alias("cited")))
+    bishops = materialize(bishop_numbers(spark, data_dir).select(
+        F.col("id_bishop").alias("b"), F.col("gsn").alias("b_gsn"), "is_online"))
+    cohort = materialize(register_cohort(spark, data_dir, canons.select(F.col("gsn_clean").alias("gsn"))).select(
         F.col("person_id").alias("r"), "item_id", "public_number"))
-    numbers = live_numbers(spark, data_dir).join(cohort.select("r", "item_id"), "item_id").select("gsn", "r").distinct()
-    cb = canons.join(bishops, F.col("cited") == F.col("b")).select(
-        F.lit("canon_bishop").alias("edge_kind"), F.col("c").alias("from_id"), F.col("b").alias("to_id"))
-    cr = canons.join(numbers, F.col("c_gsn") == F.col("gsn")).select(
-        F.lit("canon_register").alias("edge_kind"), F.col("c").alias("from_id"), F.col("r").alias("to_id"))
-    br = bishops.join(numbers, F.col("b_gsn") == F.col("gsn")).select(
-        F.lit("bishop_register").alias("edge_kind"), F.col("b").alias("from_id"), F.col("r").alias("to_id"))
-    e = materialize(cb.unionByName(cr).unionByName(br).distinct())
-
-    def edges(kind, a, b):
-        return e.filter(F.col("edge_kind") == kind).select(F.col("from_id").alias(a), F.col("to_id").alias(b))
+    numbers = materialize(live_numbers(spark, data_dir).join(cohort.select("r", "item_id"), "item_id")
+                          .select("gsn", "r").distinct())
+    cb = canons.join(bishops, F.col("cited") == F.col("b")).select("c", "b").distinct()
+    cr = canons.join(numbers, F.col("c_gsn") == F.col("gsn")).select("c", "r").distinct()
+    br = bishops.join(numbers, F.col("b_gsn") == F.col("gsn")).select("b", "r", "is_online").distinct()
+    cb, cr, br = materialize(cb), materialize(cr), materialize(br)
+    cited = cb.select("b").distinct()
+    return LinkInputs(canons.select("c"), bishops.filter("is_online").select("b").union(cited).distinct(), cohort,
+                      cb, cr, br.filter("is_online").select("b", "r"), br.select("b", "r").join(cited, "b", "left_semi"))
 
-    return LinkInputs(canons, bishops, cohort, edges("canon_bishop", "c", "b"), edges("canon_register", "c", "r"),
-                      edges("bishop_register", "b", "r"))
 
-
-def edge_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct ``(edge_kind, from_id, to_id)`` over the online records."""
+def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of records sharing a register number, or a canon citing a bishop:
+    ``(edge_kind, from_id, to_id)``."""
     li = link_inputs(spark, data_dir)
-    return (li.cb.select(F.lit("canon_bishop").alias("edge_kind"), F.col("c").alias("from_id"), F.col("b").alias("to_id"))
-            .unionByName(li.cr.select(F.lit("canon_register").alias("edge_kind"), F.col("c").alias("from_id"),
-                                      F.col("r").alias("to_id")))
-            .unionByName(li.br.select(F.lit("bishop_register").alias("edge_kind"), F.col("b").alias("from_id"),
-                                      F.col("r").alias("to_id"))))
 
+    def edges(kind, pairs):
+        return pairs.toDF("from_id", "to_id").select(F.lit(kind).alias("edge_kind"), "from_id", "to_id")
 
-def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of records sharing a register number, or a canon citing a bishop."""
-    return edge_table(spark, data_dir)
+    return (edges("canon_bishop", li.cb).unionByName(edges("canon_register", li.cr))
+            .unionByName(edges("bishop_register", li.br)))
 
 
-def _step1(cb: DataFrame, cr: DataFrame, br: DataFrame) -> DataFrame:
-    """Canon citing a bishop, with the bishop's register person, else the canon's; also
-    keeps both candidates for the conflict report."""
-    x = (cb.join(br.withColumnRenamed("r", "r_b"), "b", "left")
-         .join(cr.withColumnRenamed("r", "r_c"), "c", "left"))
-    return x.select("c", "b", "r_b", "r_c")
+def _citations(li: LinkInputs) -> DataFrame:
+    """Canons citing a bishop, with the register persons of both: ``(c, b, r_b, r_c)``."""
+    return (li.cb.join(li.br_cited.withColumnRenamed("r", "r_b"), "b", "left")
+            .join(li.cr.withColumnRenamed("r", "r_c"), "c", "left").select("c", "b", "r_b", "r_c"))
 
 
 def cascade(li: LinkInputs) -> DataFrame:
     """``(step, c, r, b)``: the member tuples of every cascade step."""
-    cb, cr, br = li.cb, li.cr, li.br
-    canons = li.canons.select("c")
-    cohort = li.cohort.select("r")
+    cr, br = li.cr, li.br
+    canons, cohort = li.canons, li.cohort.select("r")
 
-    s1 = _step1(cb, cr, br).select("c", F.coalesce("r_b", "r_c").alias("r"), "b").distinct()
+    s1 = _citations(li).select("c", F.coalesce("r_b", "r_c").alias("r"), "b").distinct()
     s2 = cr.join(br, "r").join(s1.select("c"), "c", "left_anti").select("c", "r", "b").distinct()
     placed_c = s1.select("c").unionByName(s2.select("c"))
     s3 = cr.join(placed_c, "c", "left_anti").select("c", "r", F.lit(None).cast("bigint").alias("b"))
@@ -151,9 +134,7 @@ def link_entities(spark: SparkSession, data_dir: str, inputs: LinkInputs | None
 
 def link_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report: canons citing a bishop whose register person differs from the canon's own."""
-    li = link_inputs(spark, data_dir)
-    x = _step1(li.cb, li.cr, li.br)
-    return x.filter(F.col("r_b").isNotNull() & F.col("r_c").isNotNull() & (F.col("r_b") != F.col("r_c"))) \
+    return _citations(link_inputs(spark, data_dir)).filter(F.col("r_b").isNotNull() & F.col("r_c").isNotNull() & (F.col("r_b") != F.col("r_c"))) \
         .select(F.col("c").alias("id_canon"), F.col("b").alias("id_bishop"),
                 F.col("r_b").alias("register_of_bishop"), F.col("r_c").alias("register_of_canon")).distinct()
 
@@ -167,18 +148,18 @@ def repeated_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row per linked entity with its member ids and the entity's public id."""
+    """One wide row per link: the canon, register person and bishop placed together, the
+    group they belong to and the link's public id (the bishop's, else the canon's, else the
+    register person's)."""
     li = link_inputs(spark, data_dir)
-    t = _with_name(cascade(li))
-    g = t.groupBy("name_kind", "name_id", "step").agg(
-        F.min("c").alias("canon_id"), F.min("r").alias("register_person_id"), F.min("b").alias("bishop_id"))
-    numbers = li.cohort.select(F.col("r").alias("register_person_id"), "public_number")
-    g = g.join(numbers, "register_person_id", "left")
+    links = _with_name(cascade(li)).select("name_kind", "name_id", F.col("step").cast("int").alias("step"),
+                                           F.col("c").alias("canon_id"), "r", F.col("b").alias("bishop_id")).distinct()
     pid = (F.when(F.col("bishop_id").isNotNull(), public_id(BISHOP_KIND, "bishop_id", 5))
            .when(F.col("canon_id").isNotNull(), public_id(CANON_KIND, "canon_id", 5))
            .otherwise(public_id(REGISTER_KIND, "public_number", 5)))
-    return g.select("name_kind", "name_id", F.col("step").cast("int").alias("step"), "canon_id",
-                    "register_person_id", "bishop_id", pid.alias("id_public"))
+    return links.join(li.cohort.select("r", "public_number"), "r", "left").select(
+        "name_kind", "name_id", "step", "canon_id", F.col("r").alias("register_person_id"), "bishop_id",
+        pid.alias("id_public"))
 
 
 def canonical_pairs(spark: SparkSession, data_dir: str, inputs: LinkInputs | None = None) -> DataFrame:
@@ -186,9 +167,6 @@ def canonical_pairs(spark: SparkSession, data_dir: str, inputs: LinkInputs | Non
     else itself. Several candidates in one stage: the smallest id wins."""
     li = inputs or link_inputs(spark, data_dir)
     cb, cr, br = li.cb, li.cr, li.br
-    canons = li.canons
-    bishops = li.bishops.select("b")
-    cohort = li.cohort.select("r")
 
     def pairs(df, kind, canon_kind, key, target):
         return df.groupBy(F.col(key).alias("person_id")).agg(F.min(target).alias("canon_person_id")).select(
@@ -198,11 +176,10 @@ def canonical_pairs(spark: SparkSession, data_dir: str, inputs: LinkInputs | Non
     s2 = pairs(cb.unionByName(cr.join(br, "r").select("c", "b")), CANON, BISHOP, "c", "b")
     s3 = pairs(cr.join(s1.select(F.col("person_id").alias("r")), "r", "left_anti"), REGISTER, CANON, "r", "c")
     mapped = s1.unionByName(s2).unionByName(s3)
-    selves = (canons.select(F.lit(CANON).alias("person_kind"), F.col("c").alias("person_id"))
-              .unionByName(cohort.select(F.lit(REGISTER).alias("person_kind"), F.col("r").alias("person_id")))
-              .unionByName(bishops.select(F.lit(BISHOP).alias("person_kind"), F.col("b").alias("person_id")))
-              .unionByName(cb.select(F.lit(BISHOP).alias("person_kind"), F.col("b").alias("person_id")))
-              .distinct()
+    records = (li.canons.select(F.lit(CANON).alias("person_kind"), F.col("c").alias("person_id"))
+               .unionByName(li.cohort.select(F.lit(REGISTER).alias("person_kind"), F.col("r").alias("person_id")))
+               .unionByName(li.bishops.select(F.lit(BISHOP).alias("person_kind"), F.col("b").alias("person_id"))))
+    selves = (records
               .join(mapped.select("person_kind", "person_id"), ["person_kind", "person_id"], "left_anti")
               .select("person_kind", "person_id", F.col("person_kind").alias("canon_kind"),
                       F.col("person_id").alias("canon_person_id")))

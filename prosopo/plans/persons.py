@@ -130,8 +130,15 @@ def import_bishops(spark: SparkSession, data_dir: str) -> DataFrame:
     return bishop_records(spark, data_dir).select(*IMPORT_BISHOP_COLUMNS)
 
 
+def bishop_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bishop's normalised register number and online flag, without any date work."""
+    return clean_strings(load(spark, data_dir, "bishop_source").select("id_bishop", "gsn_id", "ready")).select(
+        "id_bishop", fix_register_number("gsn_id").alias("gsn"),
+        F.coalesce(F.col("ready") == READY, F.lit(False)).alias("is_online"))
+
+
 def online_bishops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bishop_records(spark, data_dir).filter("is_online").select("id_bishop", "id_public", "gsn")
+    return bishop_numbers(spark, data_dir).filter("is_online").select("id_bishop", "gsn")
 
 
 # ---------------------------------------------------------------- register
@@ -155,18 +162,21 @@ def chapter_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("institution_id").alias("monastery_id")).distinct()
 
 
-def register_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_cohort(spark: SparkSession, data_dir: str, cited_numbers: DataFrame | None = None) -> DataFrame:
     """Register persons to import as register canons, with stable public numbers.
 
     Qualifies: not deleted, online, and either holding a live office in a cathedral
-    chapter or owning a live number that an online canon cites.
+    chapter or owning a live number that an online canon cites. ``cited_numbers`` gives
+    these numbers as ``gsn`` where the caller has them already.
     """
+    if cited_numbers is None:
+        cited_numbers = online_canons(spark, data_dir).select(F.col("gsn_clean").alias("gsn"))
     persons = load(spark, data_dir, "register_person")
     live = persons.filter(~F.col("deleted") & register_online())
     offices = load(spark, data_dir, "register_office").filter(~F.col("deleted"))
     in_chapter = offices.join(chapter_ids(spark, data_dir), "monastery_id", "left_semi").select("person_id")
     cited = (live_numbers(spark, data_dir)
-             .join(online_canons(spark, data_dir).select(F.col("gsn_clean").alias("gsn")), "gsn", "left_semi")
+             .join(cited_numbers, "gsn", "left_semi")
              .select("item_id"))
     by_number = live.join(cited, "item_id", "left_semi").select("person_id")
     chosen = live.join(in_chapter.unionByName(by_number), "person_id", "left_semi")

@@ -12,14 +12,14 @@ from prosopo.operators.spatial import nearest, radius_matches
 def test_dense_rank_matches_sorted_order(spark):
     keys = random.Random(3).sample(range(1, 10_000_000), 5000)
     df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(7)
-    got = {r["k"]: r["rank"] for r in dense_rank(df, "k", "rank", start=100, rows_per_bucket=300).collect()}
+    got = {r["k"]: r["rank"] for r in dense_rank(df, "k", "rank", start=100, partitions=17).collect()}
     assert got == {k: 100 + i for i, k in enumerate(sorted(keys))}
 
 
 def test_dense_rank_strings(spark):
     words = ["OSB", "OCist", "Osb", "O.S.B.", "SJ", "ÖSB", "ofm"]
     df = spark.createDataFrame([(w,) for w in words], "w string")
-    got = {r["w"]: r["r"] for r in dense_rank(df, "w", "r", rows_per_bucket=2).collect()}
+    got = {r["w"]: r["r"] for r in dense_rank(df, "w", "r", partitions=3).collect()}
     assert got == {w: i for i, w in enumerate(sorted(words))}
 
 
@@ -72,3 +72,11 @@ def test_nearest_brute_force_with_ties(spark):
         d, j = min((math.sqrt((x - a) ** 2 + (y - b) ** 2), j) for j, a, b in places)
         assert got[i][0] == j
         assert abs(got[i][1] - d) < 1e-12
+
+
+def test_nearest_ignores_places_without_coordinates(spark):
+    points = spark.createDataFrame([(1, 5.0, 52.0), (2, None, 52.0)], "point_id long, p_lon double, p_lat double")
+    lost = spark.createDataFrame([(8, None, None), (9, float("nan"), 1.0)], "place_id long, q_lon double, q_lat double")
+    assert nearest(points, lost).isEmpty()
+    found = nearest(points, lost.union(spark.createDataFrame([(7, 5.0, 53.0)], lost.schema)))
+    assert [tuple(r) for r in found.collect()] == [(1, 7, 1.0)]
