@@ -72,6 +72,22 @@ def dense_rank(df: DataFrame, key: str, rank_col: str = "rank", start: int = 0,
             .drop("__range", "__offset"))
 
 
+def positions_within(df: DataFrame, group: str, order: list[str], position: str = "position",
+                     partitions: int | None = None) -> DataFrame:
+    """Adds ``position``: the 1-based place of every row in its group, by ``order`` (unique within a group).
+
+    Ranges of ``(group, *order)`` are numbered apart and then shifted by what the ranges before
+    hold of the same group, so a group with most of the rows is spread over many tasks.
+    """
+    ranges = materialize(df.repartitionByRange(*filter(None, [partitions]), group, *order)
+                         .withColumn("__range", F.spark_partition_id()))
+    counts = ranges.groupBy(group, "__range").agg(F.count(F.lit(1)).alias("__n"))
+    before = F.sum("__n").over(Window.partitionBy(group).orderBy("__range")) - F.col("__n")
+    within = F.row_number().over(Window.partitionBy("__range", group).orderBy(*order))
+    return (ranges.withColumn("__within", within).join(counts.select(group, "__range", before.alias("__before")), [group, "__range"])
+            .withColumn(position, F.col("__before") + F.col("__within")).drop("__range", "__within", "__before"))
+
+
 def stable_numbers(people: DataFrame, key: str, published: str, number_col: str = "public_number",
                    floor: int | None = None) -> DataFrame:
     """Keep published numbers; number the rest above ``floor`` in ``key`` order.

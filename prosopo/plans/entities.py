@@ -14,33 +14,29 @@ from ..functions.dates import add_year_bounds
 from ..session import materialize
 from .institutions import chapters
 from .linkage import BISHOP, CANON, REGISTER, canonical_pairs, link_entities
-from .offices import (import_bishop_offices, import_canon_offices, import_register_offices, role_clean,
-                      source_office_records, register_office_records)
+from .offices import person_offices
 from .persons import canon_records, register_records
 from .spans import fill_span
 
 ALL_CHAPTERS = "all"
 
 
-def _member_offices(spark: SparkSession, data_dir: str, kinds=(CANON, REGISTER, BISHOP)) -> DataFrame:
-    """``(person_kind, person_id, office_id, institution_id, num_date_begin, num_date_end,
-    date_sort_key)`` of the chosen kinds."""
-    cols = ["office_id", "person_id", "institution_id", "num_date_begin", "num_date_end", "date_sort_key"]
-    parts = {CANON: lambda: import_canon_offices(spark, data_dir),
-             REGISTER: lambda: import_register_offices(spark, data_dir),
-             BISHOP: lambda: import_bishop_offices(spark, data_dir)}
-    out = None
-    for k in kinds:
-        x = parts[k]().select(F.lit(k).alias("person_kind"), *cols)
-        out = x if out is None else out.unionByName(x)
-    return out
+def entity_members(links: DataFrame) -> DataFrame:
+    """``(name_kind, name_id, person_kind, person_id)``: the distinct records of every entity, over all steps."""
+    return links.select("name_kind", "name_id", F.col("role_kind").alias("person_kind"),
+                        F.col("role_id").alias("person_id")).distinct()
 
 
 def entity_eras(spark: SparkSession, data_dir: str) -> DataFrame:
     """Era of every entity over its canon and register records: overall (``'all'``) and
     per cathedral chapter."""
-    links = materialize(link_entities(spark, data_dir).filter(F.col("role_kind").isin(CANON, REGISTER)).select(
-        "name_kind", "name_id", F.col("role_kind").alias("person_kind"), F.col("role_id").alias("person_id")).distinct())
+    members = materialize(entity_members(link_entities(spark, data_dir)))
+    return eras_of(spark, data_dir, members, person_offices(spark, data_dir, (CANON, REGISTER)))
+
+
+def eras_of(spark: SparkSession, data_dir: str, members: DataFrame, all_offices: DataFrame) -> DataFrame:
+    """:func:`entity_eras` of entities and offices that the caller has already computed."""
+    links = members.filter(F.col("person_kind").isin(CANON, REGISTER))
     canons = add_year_bounds(add_year_bounds(canon_records(spark, data_dir), "date_first_attested", "__fa"),
                              "date_last_attested", "__la").select(
         F.lit(CANON).alias("person_kind"), F.col("id_canon").alias("person_id"), "num_date_birth", "num_date_death",
@@ -53,7 +49,7 @@ def entity_eras(spark: SparkSession, data_dir: str) -> DataFrame:
     life = links.join(records, ["person_kind", "person_id"]).groupBy(*entity).agg(
         F.min("num_date_birth").alias("birth"), F.max("num_date_death").alias("death"),
         F.min("att_start").alias("att_start"), F.max("att_end").alias("att_end"))
-    offices = links.join(_member_offices(spark, data_dir, (CANON, REGISTER)), ["person_kind", "person_id"])
+    offices = links.join(all_offices, ["person_kind", "person_id"])
     span = offices.groupBy(*entity).agg(F.min("num_date_begin").alias("o_start"), F.max("num_date_end").alias("o_end"))
     groups = links.select(*entity).distinct()
     x = groups.join(life, entity, "left").join(span, entity, "left")
@@ -73,7 +69,7 @@ def entity_sort_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = links.select("name_kind", "name_id", "step").distinct()
     first = links.filter(F.col("prio_role") == 1).select(
         "name_kind", "name_id", "step", F.col("role_kind").alias("person_kind"), F.col("role_id").alias("person_id"))
-    offices = _member_offices(spark, data_dir).join(chapters(spark, data_dir), "institution_id", "left")
+    offices = person_offices(spark, data_dir).join(chapters(spark, data_dir), "institution_id", "left")
     keys = (first.join(offices, ["person_kind", "person_id"])
             .groupBy("name_kind", "name_id", "step")
             .agg(F.min("chapter").alias("chapter_key"), F.min("date_sort_key").alias("date_key")))
@@ -85,17 +81,11 @@ def entity_sort_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def office_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canon and register offices keyed by the canonical record of their person, with the
     chapter name, plus a row with the normalised role name where it differs."""
-    cols = ["office_id", "person_id", "institution_id"]
-    canon_o = (source_office_records(spark, data_dir, "canon").select(*cols, "role_name")
-               .withColumns({"person_kind": F.lit(CANON), "source": F.lit("office_source")}))
-    reg_o = (register_office_records(spark, data_dir).select(*cols, "role_name")
-             .withColumns({"person_kind": F.lit(REGISTER), "source": F.lit("register_office")}))
-    o = canon_o.unionByName(reg_o)
+    source = F.when(F.col("person_kind") == CANON, "office_source").otherwise("register_office")
+    o = person_offices(spark, data_dir, (CANON, REGISTER)).withColumn("source", source)
     pairs = materialize(canonical_pairs(spark, data_dir))
     x = (o.join(pairs, ["person_kind", "person_id"])
          .join(chapters(spark, data_dir), "institution_id", "left"))
-    x = x.withColumn("__norm", role_clean("role_name"))
-    base = x.select("canon_kind", "canon_person_id", "source", "office_id", "role_name", "chapter")
-    extra = x.filter(F.col("__norm").isNotNull() & ~F.col("__norm").eqNullSafe(F.col("role_name"))).select(
-        "canon_kind", "canon_person_id", "source", "office_id", F.col("__norm").alias("role_name"), "chapter")
-    return base.unionByName(extra)
+    columns = ["canon_kind", "canon_person_id", "source", "office_id", "role_name", "chapter"]
+    repaired = x.filter(F.col("role").isNotNull() & ~F.col("role").eqNullSafe(F.col("role_name")))
+    return x.select(*columns).unionByName(repaired.withColumn("role_name", F.col("role")).select(*columns))

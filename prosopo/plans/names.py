@@ -56,14 +56,15 @@ def all_source_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _forms(records: DataFrame, keep: list[str]) -> DataFrame:
+def forms_of(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every name form of :func:`all_source_records` rows, with its given and family part."""
     return name_forms(records, "person_kind", "person_id", "givenname", "given_variants", "prefixname",
                       "familyname", "family_variants", keep=keep)
 
 
 def build_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every given-name form crossed with every family-name form, per source record."""
-    return _forms(all_source_records(spark, data_dir), []).select(
+    return forms_of(all_source_records(spark, data_dir)).select(
         "person_kind", "person_id", "gn_fn", "gn_prefix_fn")
 
 
@@ -74,7 +75,7 @@ def entity_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     records = all_source_records(spark, data_dir).join(
         links.select("person_kind", "person_id").distinct(), ["person_kind", "person_id"], "left_semi")
     records = records.withColumns({"__cg": clean("givenname"), "__cp": clean("prefixname"), "__cf": clean("familyname")})
-    forms = _forms(records, ["__cg", "__cp", "__cf"])
+    forms = forms_of(records, ["__cg", "__cp", "__cf"])
     return links.join(forms, ["person_kind", "person_id"]).select(
         "name_kind", "name_id", F.col("person_kind").alias("role_kind"), F.col("person_id").alias("role_id"),
         F.col("__cg").alias("givenname"), F.col("__cp").alias("prefixname"), F.col("__cf").alias("familyname"),

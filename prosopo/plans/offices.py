@@ -7,12 +7,15 @@ needs one shuffle only where a person key is checked.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import casefold, clean, clean_strings, upper_first
 from ..functions.dates import NOT_FOUND_KEY, add_sort_key, add_year_bounds, period_key
 from ..operators.keys import dense_rank, last_per_key
+from ..session import materialize
 from ..sources.tables import load
 
 UNKNOWN = NOT_FOUND_KEY
@@ -42,9 +45,13 @@ def diocese_names(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("__dkey").agg(F.min("diocese_id").alias("diocese_id")))
 
 
+def _cleaned_with_role(raw: DataFrame) -> DataFrame:
+    """The cleaned office rows and ``role``, the repaired form of the role name as it stands in the source."""
+    return clean_strings(raw.withColumn("role", role_clean("role_name")), raw.columns)
+
+
 def _source_offices(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    o = clean_strings(load(spark, data_dir, "office_source")).filter(F.col("person_kind") == kind)
-    return o
+    return _cleaned_with_role(load(spark, data_dir, "office_source")).filter(F.col("person_kind") == kind)
 
 
 def _person_ids(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -102,12 +109,13 @@ def unmatched_diocese_names(spark: SparkSession, data_dir: str, kind: str) -> Da
 
 def register_office_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live register offices, one per office id, of live persons; cleaned, with years."""
-    raw = load(spark, data_dir, "register_office").dropDuplicates().filter(~F.col("deleted"))
+    raw = load(spark, data_dir, "register_office").filter(~F.col("deleted")).select(
+        "office_id", "person_id", "role_name", "date_begin", "date_end", "diocese_name", "institution_name",
+        "monastery_id", "changed_at")
     persons = load(spark, data_dir, "register_person").filter(~F.col("deleted")).select("person_id")
-    o = raw.join(persons, "person_id", "left_semi")
-    o = last_per_key(o, ["office_id"], [F.col("changed_at")])
-    o = clean_strings(o).withColumn("institution_id", F.col("monastery_id"))
-    return with_office_dates(o)
+    newest = last_per_key(raw, ["office_id"], [F.col("changed_at")])
+    o = _cleaned_with_role(newest.join(persons, "person_id", "left_semi"))
+    return with_office_dates(o.withColumn("institution_id", F.col("monastery_id")))
 
 
 def import_register_offices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +123,26 @@ def import_register_offices(spark: SparkSession, data_dir: str) -> DataFrame:
     return register_office_records(spark, data_dir).select(*REGISTER_OFFICE_COLUMNS)
 
 
+OFFICE_COLUMNS = ["office_id", "person_id", "role_name", "role", "diocese_name", "institution_id", "num_date_begin",
+                  "num_date_end", "date_sort_key"]
+
+
+def person_offices(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = ("canon", "register", "bishop")) -> DataFrame:
+    """The imported offices of the chosen kinds of persons in one table, with ``person_kind``.
+
+    The table is checkpointed: jobs read it several times, and a filter on years that Spark
+    pushed below the date rules would repeat their whole expression tree."""
+    parts = [(register_office_records(spark, data_dir) if kind == "register" else source_office_records(spark, data_dir, kind))
+             .select(F.lit(kind).alias("person_kind"), *OFFICE_COLUMNS) for kind in kinds]
+    return materialize(reduce(DataFrame.unionByName, parts))
+
+
+def with_years(offices: DataFrame) -> DataFrame:
+    """Adds ``first`` and ``last``, the years an office ran: a missing one takes the other, reversed ones are swapped."""
+    years = F.col("num_date_begin"), F.col("num_date_end")
+    return offices.withColumns({"first": F.least(*years), "last": F.greatest(*years)})
+
+
 # ---------------------------------------------------------------- date jobs
 
 def resolve_dates(spark: SparkSession, data_dir: str) -> DataFrame:
