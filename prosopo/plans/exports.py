@@ -7,9 +7,11 @@ written content read back, so callers can check it without touching the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..session import new_work_dir
+from ..session import materialize, new_work_dir
 from ..sources.sinks import insert_statements, read_delimited_back, update_statements, write_delimited, write_text
+from ..sources.tables import load
 from .identifiers import unpivot_identifiers, unpivot_properties
 from .offices import import_canon_offices, import_register_offices
 from .persons import import_canons
@@ -48,9 +50,27 @@ def export_insert_dump(spark: SparkSession, data_dir: str, path: str | None = No
     return out
 
 
-def export_update_dump(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Write one keyed ``UPDATE`` of the office table per live register office."""
+def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The rows of ``after`` that ``before`` holds under the same key with any other value."""
+    values = [c for c in after.columns if c != key]
+    old = before.select(key, F.struct(*values).alias("__before"))
+    return after.join(old, key).filter(~F.struct(*values).eqNullSafe(F.col("__before"))).select(*after.columns)
+
+
+UPDATED_COLUMNS = ["office_id", "person_id", "role_name", "diocese_name", "institution_name", "date_begin", "date_end"]
+
+
+def export_update_dump(spark: SparkSession, data_dir: str, path: str | None = None,
+                       published: DataFrame | None = None) -> DataFrame:
+    """Write one keyed ``UPDATE`` of the office table per register office that has changed.
+
+    ``published`` is the table as the public database holds it, with ``UPDATED_COLUMNS``; without
+    it, the register's rows as they were delivered, so that the dump carries what the import repaired.
+    """
     path = path or new_work_dir(spark, "update_dump")
-    stmts = update_statements(import_register_offices(spark, data_dir), "person_role", ["office_id"])
+    if published is None:
+        published = load(spark, data_dir, "register_office").dropDuplicates(["office_id"])
+    changed = changed_rows(published, import_register_offices(spark, data_dir).select(*UPDATED_COLUMNS), "office_id")
+    stmts = materialize(update_statements(changed, "person_role", ["office_id"]))
     write_text(stmts, "statement", path)
     return stmts

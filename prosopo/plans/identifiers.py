@@ -55,11 +55,16 @@ def vanished_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("person_id", "published_number"))
 
 
+def current_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(item_id, gsn)``: the number on each item's lowest-``number_id`` live row."""
+    return live_numbers(spark, data_dir).groupBy("item_id").agg(F.min(F.struct("number_id", "gsn")).alias("c")) \
+        .select("item_id", "c.gsn")
+
+
 def current_number_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live number with the number on its item's lowest-``number_id`` live row."""
     live = live_numbers(spark, data_dir)
-    current = live.groupBy("item_id").agg(F.min(F.struct("number_id", "gsn")).alias("c")) \
-        .select("item_id", F.col("c.gsn").alias("current_gsn"))
+    current = current_numbers(spark, data_dir).withColumnRenamed("gsn", "current_gsn")
     return live.join(current, "item_id").select(
         "number_id", "item_id", "gsn", "current_gsn",
         F.coalesce(F.col("gsn") == F.col("current_gsn"), F.lit(False)).alias("is_current"))
@@ -153,10 +158,10 @@ def normalize_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 AUTHORITIES = {"gnd_id": 1, "wikidata_id": 2, "url_wikipedia": 3, "viaf_id": 4, "gsn_id": 200}
 
 
-def authority_rows(df: DataFrame, kind: str, id_col: str) -> DataFrame:
+def authority_rows(df: DataFrame, kind: str, id_col: str, columns: tuple[str, ...] = tuple(AUTHORITIES)) -> DataFrame:
     """``(person_kind, person_id, authority_id, value)`` of one cleaned source."""
     cols = []
-    for name, authority in AUTHORITIES.items():
+    for name, authority in ((c, AUTHORITIES[c]) for c in columns):
         v = F.col(name)
         v = F.when(v == PLACEHOLDER, F.lit(None).cast("string")).otherwise(v)
         v = reduce_wikipedia(v) if name == "url_wikipedia" else last_path_segment(v)

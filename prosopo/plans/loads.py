@@ -1,10 +1,9 @@
 """Load each source into the published tables.
 
 Every ``load_*`` job writes all tables that a source feeds, together with its reports of rows
-that could not be used, and returns the source's main table as published. A table keeps the
-rows of each source in files of their own. So a load replaces its source's rows without
-reading or rewriting any other, and all its tables become visible at once. ``root`` is the
-folder of the published tables; without it a fresh one below the work folder is used.
+that could not be used, and returns the source's main table as published. ``root`` is the
+folder of the published tables; without it a fresh one below the work folder is used. The
+loads of register persons are in :mod:`prosopo.plans.register`.
 """
 
 from __future__ import annotations
@@ -12,44 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.names import name_forms
-from ..session import materialize, new_work_dir
-from ..sources.published import TableStore
+from ..session import materialize
 from ..sources.tables import load
 from . import identifiers, institutions, offices, persons, places
 from .linkage import BISHOP, CANON, REGISTER
-from .names import NAME_COLUMNS, variant_rows
-
-PRIEST = "priest"
-
-
-def publish(spark: SparkSession, root: str | None, source: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Replace one source's rows in each of ``tables``; returns the first of them as published."""
-    store = TableStore(spark, root or new_work_dir(spark, "published"))
-    store.commit({f"{table}/{source}": rows for table, rows in tables.items()})
-    return store.read(f"{next(iter(tables))}/{source}")
-
-
-def published_rows(store: TableStore, table: str) -> DataFrame:
-    """The rows of all sources of a table; columns that a source lacks are null."""
-    sources = sorted(name for name in store.manifest() if name.startswith(f"{table}/"))
-    if not sources:
-        raise KeyError(f"table {table!r} is not published in {store.root}")
-    rows = store.read(sources[0])
-    for name in sources[1:]:
-        rows = rows.unionByName(store.read(name), allowMissingColumns=True)
-    return rows
-
-
-def _items(records: DataFrame, kind: str, id_col: str) -> DataFrame:
-    return records.select(F.lit(kind).alias("item_kind"), F.col(id_col).alias("item_id"), "id_public")
-
-
-def _name_tables(records: DataFrame, kind: str) -> dict[str, DataFrame]:
-    _, id_col, *name_cols = NAME_COLUMNS[kind]
-    forms = name_forms(records.withColumn("__kind", F.lit(kind)), "__kind", id_col, *name_cols)
-    return {"name_variant": variant_rows(records, kind),
-            "name_lookup": forms.select("person_kind", "person_id", "gn_fn", "gn_prefix_fn").distinct()}
+from .publishing import item_rows, name_tables, open_store, publish
 
 
 def _filled(records: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
@@ -61,44 +27,30 @@ def _filled(records: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
 def load_canons(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Canons, one person row each; ids with conflicting rows are reported in ``quarantine``."""
     canons = materialize(persons.canon_records(spark, data_dir))
-    return publish(spark, root, CANON, {
+    return publish(open_store(spark, root), CANON, {
         "person": canons.select(*persons.IMPORT_CANON_COLUMNS),
-        "item": _items(canons, CANON, "id_canon"),
+        "item": item_rows(canons, CANON, "id_canon"),
         "identifier": identifiers.authority_rows(canons, CANON, "id_canon"),
         "property": identifiers.property_rows(canons),
         "reference": persons.item_references(spark, data_dir),
-        **_name_tables(canons, CANON),
+        **name_tables(canons, CANON),
         "quarantine": persons.quarantined_canons(spark, data_dir)})
 
 
 def load_bishops(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Bishops, one person row each."""
     bishops = materialize(persons.bishop_records(spark, data_dir))
-    return publish(spark, root, BISHOP, {
+    return publish(open_store(spark, root), BISHOP, {
         "person": bishops.select(*persons.IMPORT_BISHOP_COLUMNS),
-        "item": _items(bishops, BISHOP, "id_bishop"),
+        "item": item_rows(bishops, BISHOP, "id_bishop"),
         "identifier": identifiers.authority_rows(bishops, BISHOP, "id_bishop"),
         "property": _filled(bishops, "id_bishop", ["religious_order", "catalogue_entry"]),
-        **_name_tables(bishops, BISHOP)})
-
-
-def load_register_cohort(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The register persons to publish with their numbers; they are loaded as persons too.
-    Published numbers whose persons have left the cohort are reported in ``leavers``."""
-    cohort = materialize(persons.register_cohort(spark, data_dir))
-    members = materialize(persons.with_public_number(persons.register_records(spark, data_dir), cohort))
-    published = load(spark, data_dir, "register_person").filter(F.col("published_number").isNotNull())
-    return publish(spark, root, REGISTER, {
-        "cohort": cohort,
-        "person": members,
-        "item": _items(members, REGISTER, "person_id"),
-        **_name_tables(members, REGISTER),
-        "leavers": published.join(cohort, "person_id", "left_anti").select("person_id", "published_number")})
+        **name_tables(bishops, BISHOP)})
 
 
 def load_canon_offices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Offices of canons, with reports of unknown persons and unmatched diocese names."""
-    return publish(spark, root, CANON, {
+    return publish(open_store(spark, root), CANON, {
         "office": offices.import_canon_offices(spark, data_dir),
         "office_unknown_person": offices.offices_of_unknown_persons(spark, data_dir, CANON),
         "office_unknown_diocese": offices.unmatched_diocese_names(spark, data_dir, CANON)})
@@ -106,20 +58,20 @@ def load_canon_offices(spark: SparkSession, data_dir: str, root: str | None = No
 
 def load_bishop_offices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Offices of bishops, with a report of those whose bishop is unknown."""
-    return publish(spark, root, BISHOP, {
+    return publish(open_store(spark, root), BISHOP, {
         "office": offices.import_bishop_offices(spark, data_dir),
         "office_unknown_person": offices.offices_of_unknown_persons(spark, data_dir, BISHOP)})
 
 
 def load_register_offices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Live offices of register persons."""
-    return publish(spark, root, REGISTER, {"office": offices.import_register_offices(spark, data_dir)})
+    return publish(open_store(spark, root), REGISTER, {"office": offices.import_register_offices(spark, data_dir)})
 
 
 def load_institutions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Institutions with their places, with a report of documents that can't be read."""
     located = materialize(institutions.import_institutions(spark, data_dir))
-    return publish(spark, root, "monastery", {
+    return publish(open_store(spark, root), "monastery", {
         "institution_place": located,
         "institution": located.select("institution_id", "name", "is_chapter").distinct(),
         "unusable_document": institutions.unusable_documents(spark, data_dir)})
@@ -127,7 +79,7 @@ def load_institutions(spark: SparkSession, data_dir: str, root: str | None = Non
 
 def load_place_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Places of the fetched documents with their links and names."""
-    return publish(spark, root, "feature", {
+    return publish(open_store(spark, root), "feature", {
         "place": institutions.import_place_features(spark, data_dir),
         "place_link": institutions.flatten_place_links(spark, data_dir),
         "place_name": institutions.flatten_place_names(spark, data_dir),
@@ -136,7 +88,7 @@ def load_place_features(spark: SparkSession, data_dir: str, root: str | None = N
 
 def load_gazetteer(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Gazetteer places and the countries they lie in."""
-    return publish(spark, root, "gazetteer", {
+    return publish(open_store(spark, root), "gazetteer", {
         "place": places.import_gazetteer(spark, data_dir),
         "country": places.gazetteer_countries(spark, data_dir)})
 
@@ -144,25 +96,7 @@ def load_gazetteer(spark: SparkSession, data_dir: str, root: str | None = None)
 def load_dioceses(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Dioceses with their authority numbers."""
     dioceses = places.import_dioceses(spark, data_dir)
-    return publish(spark, root, "diocese", {
+    return publish(open_store(spark, root), "diocese", {
         "diocese": dioceses,
-        "item": _items(dioceses, "diocese", "diocese_id"),
+        "item": item_rows(dioceses, "diocese", "diocese_id"),
         "identifier": _filled(load(spark, data_dir, "diocese_source"), "diocese_id", ["gnd_id", "wikidata_id"])})
-
-
-def load_ordinations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Ordained priests with their properties, ordinations as roles, and two citations an
-    entry: the printed volume and the register it was copied from."""
-    priests = materialize(places.import_ordinations(spark, data_dir))
-    entries = load(spark, data_dir, "ordination")
-    cited = F.array(F.struct(F.lit("volume").alias("reference"), F.concat_ws(", ", "volume", "page").alias("page")),
-                    F.struct(F.lit("register").alias("reference"), F.col("source").alias("page")))
-    names = priests.withColumns({"__kind": F.lit(PRIEST), "__prefix_name": F.lit(None).cast("string")})
-    return publish(spark, root, PRIEST, {
-        "person": priests,
-        "item": _items(priests, PRIEST, "priest_id"),
-        "property": _filled(entries, "priest_id", ["title", "religious_order", "church_function"]).distinct(),
-        "role": entries.select("priest_id", "entry_id", F.col("grade").alias("role_name"), "ordination_date", "location", "institution"),
-        "reference": entries.select("priest_id", F.inline(cited)).distinct(),
-        "name_lookup": name_forms(names, "__kind", "priest_id", "givenname", None, "__prefix_name", "familyname", None)
-        .select("person_kind", "person_id", "gn_fn", "gn_prefix_fn").distinct()})

@@ -162,16 +162,24 @@ def chapter_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("institution_id").alias("monastery_id")).distinct()
 
 
-def register_cohort(spark: SparkSession, data_dir: str, cited_numbers: DataFrame | None = None) -> DataFrame:
+def register_cohort(spark: SparkSession, data_dir: str, cited_numbers: DataFrame | None = None,
+                    issued: DataFrame | None = None) -> DataFrame:
     """Register persons to import as register canons, with stable public numbers.
 
     Qualifies: not deleted, online, and either holding a live office in a cathedral
     chapter or owning a live number that an online canon cites. ``cited_numbers`` gives
-    these numbers as ``gsn`` where the caller has them already.
+    these numbers as ``gsn`` where the caller has them already. ``issued``, ``(person_id,
+    public_number)``, holds every number that earlier loads gave out: its persons keep theirs,
+    and no other person gets one of them.
     """
     if cited_numbers is None:
         cited_numbers = online_canons(spark, data_dir).select(F.col("gsn_clean").alias("gsn"))
     persons = load(spark, data_dir, "register_person")
+    floor = persons.agg(F.max("published_number")).first()[0] or 0
+    if issued is not None:
+        floor = max(floor, issued.agg(F.max("public_number")).first()[0] or 0)
+        persons = persons.join(issued, "person_id", "left").withColumn(
+            "published_number", F.coalesce("public_number", "published_number")).drop("public_number")
     live = persons.filter(~F.col("deleted") & register_online())
     offices = load(spark, data_dir, "register_office").filter(~F.col("deleted"))
     in_chapter = offices.join(chapter_ids(spark, data_dir), "monastery_id", "left_semi").select("person_id")
@@ -180,7 +188,6 @@ def register_cohort(spark: SparkSession, data_dir: str, cited_numbers: DataFrame
              .select("item_id"))
     by_number = live.join(cited, "item_id", "left_semi").select("person_id")
     chosen = live.join(in_chapter.unionByName(by_number), "person_id", "left_semi")
-    floor = persons.agg(F.max("published_number")).first()[0] or 0
     return stable_numbers(chosen.select("person_id", "item_id", "published_number"),
                           "person_id", "published_number", floor=floor) \
         .select("person_id", "item_id", "public_number", "is_new")
@@ -198,12 +205,6 @@ def register_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_life_dates(clean_strings(load(spark, data_dir, "register_person")))
 
 
-def with_public_number(persons: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The persons of the cohort with their public number and id."""
-    return persons.join(cohort.drop("item_id"), "person_id").withColumn(
-        "id_public", public_id(REGISTER_KIND, "public_number", 5))
-
-
 # ---------------------------------------------------------------- cleaning, validity, status
 
 CLEAN_CANON_COLUMNS = ["id_canon", "givenname", "prefixname", "familyname", "status", "merged_into",

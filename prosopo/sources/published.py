@@ -2,7 +2,7 @@
 
 A store is a folder holding one subfolder per table and a ``_manifests`` folder. Every
 commit writes each changed table to a fresh path (never the path a reader may be reading),
-then writes a manifest naming the path of every table. A manifest counts only once Spark's
+then writes a manifest naming the path and row count of every table. A manifest counts only once Spark's
 job commit has finished it (its ``_SUCCESS`` marker exists), so readers switch to all new
 tables at once or to none of them. Unchanged tables are carried over by path, not copied.
 """
@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_MANIFEST = "table string, path string, n_rows bigint"
+
 
 class TableStore:
     """Versioned tables below ``root`` (a folder every executor can reach)."""
@@ -49,14 +51,21 @@ class TableStore:
         names = [st.getPath().getName() for st in fs.listStatus(mdir)] if fs.exists(mdir) else []
         return 1 + max((int(n[2:]) for n in names if n.startswith("v=")), default=0)
 
-    def manifest(self, version: int | None = None) -> dict[str, str]:
-        """``{table: path}`` of a version (default: the latest)."""
+    def _manifest(self, version: int | None = None) -> dict[str, tuple[str, int]]:
         vs = self.versions()
         if not vs:
             return {}
         v = vs[-1] if version is None else version
-        rows = self.spark.read.json(f"{self.root}/_manifests/v={v:06d}").collect()
-        return {r["table"]: r["path"] for r in rows}
+        rows = self.spark.read.schema(_MANIFEST).json(f"{self.root}/_manifests/v={v:06d}").collect()
+        return {r["table"]: (r["path"], r["n_rows"]) for r in rows}
+
+    def manifest(self, version: int | None = None) -> dict[str, str]:
+        """``{table: path}`` of a version (default: the latest)."""
+        return {table: path for table, (path, _) in self._manifest(version).items()}
+
+    def row_counts(self, version: int | None = None) -> dict[str, int]:
+        """``{table: number of rows}`` of a version (default: the latest), as counted while writing."""
+        return {table: n for table, (_, n) in self._manifest(version).items()}
 
     def read(self, name: str) -> DataFrame:
         path = self.manifest().get(name)
@@ -71,16 +80,17 @@ class TableStore:
         """Stage every changed table in order, then publish them together as a new version.
 
         The frames may read the store's current tables: they are written to new paths, so a
-        job never overwrites a table it is reading.
+        job never overwrites a table it is reading. Rows are counted as they are written.
         """
         v = self.next_version()
-        paths = {k: p for k, p in self.manifest().items() if k not in drop}
+        entries = {k: e for k, e in self._manifest().items() if k not in drop}
         for name, df in changed.items():
             path = f"{self.root}/{name}/v={v:06d}-{uuid.uuid4().hex[:8]}"
-            df.write.mode("errorifexists").parquet(path)
-            paths[name] = path
-        rows = sorted(paths.items())
-        (self.spark.createDataFrame(rows, "table string, path string").coalesce(1)
+            written = Observation()
+            df.observe(written, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+            entries[name] = path, written.get["n"]
+        rows = [(table, *entry) for table, entry in sorted(entries.items())]
+        (self.spark.createDataFrame(rows, _MANIFEST).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_manifests/v={v:06d}"))
         return v
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from prosopo.plans import loads, persons
+from prosopo.plans import loads, persons, priests, register
+from prosopo.plans.publishing import published_rows
 from prosopo.session import new_work_dir
 from prosopo.sources.published import TableStore
 
@@ -19,9 +20,10 @@ def test_reloading_canons_replaces_only_their_rows(spark, odd_dir):
     first = _rows(loads.load_canons(spark, odd_dir, root))
     tables = {name.split("/")[0] for name in store.manifest() if name.endswith("/canon")}
     assert tables == {"person", "item", "identifier", "property", "reference", "name_variant", "name_lookup", "quarantine"}
+    assert all(store.read(name).count() == n for name, n in store.row_counts().items())
     assert _rows(loads.load_canons(spark, odd_dir, root)) == first == _rows(persons.import_canons(spark, odd_dir))
     assert {name: path for name, path in store.manifest().items() if name.endswith("/bishop")} == before
-    assert {r.item_kind for r in loads.published_rows(store, "item").select("item_kind").distinct().collect()} == {"bishop", "canon"}
+    assert {r.item_kind for r in published_rows(store, "item").select("item_kind").distinct().collect()} == {"bishop", "canon"}
 
     source = spark.read.parquet(f"{odd_dir}/canon_source.parquet").distinct()
     conflicting = {r.id_canon for r in source.groupBy("id_canon").count().filter("count > 1").collect()}
@@ -32,8 +34,8 @@ def test_reloading_canons_replaces_only_their_rows(spark, odd_dir):
 
 def test_every_other_load_publishes_its_tables(spark, odd_dir):
     root = new_work_dir(spark, "published")
-    for job in (loads.load_register_cohort, loads.load_canon_offices, loads.load_bishop_offices, loads.load_register_offices,
-                loads.load_institutions, loads.load_place_features, loads.load_gazetteer, loads.load_dioceses, loads.load_ordinations):
+    for job in (register.load_register_cohort, loads.load_canon_offices, loads.load_bishop_offices, loads.load_register_offices,
+                loads.load_institutions, loads.load_place_features, loads.load_gazetteer, loads.load_dioceses, priests.load_ordinations):
         assert not job(spark, odd_dir, root).isEmpty(), job.__name__
     store = TableStore(spark, root)
     cohort, members = store.read("cohort/register"), store.read("person/register")
@@ -41,6 +43,6 @@ def test_every_other_load_publishes_its_tables(spark, odd_dir):
     leavers = store.read("leavers/register")
     assert leavers.join(cohort, "person_id").isEmpty()
     entries = spark.read.parquet(f"{odd_dir}/ordination.parquet")
-    assert store.read("role/priest").count() == entries.count()
-    assert {r.reference for r in store.read("reference/priest").collect()} == {"volume", "register"}
-    assert not loads.published_rows(store, "place").isEmpty()
+    assert store.read("person/priest").count() == entries.select("priest_id").distinct().count()
+    assert {r.reference_id for r in store.read("reference/priest").collect()} == {1, 2, 3}
+    assert not published_rows(store, "place").isEmpty()
