@@ -51,8 +51,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, id_col: str =
     The mix has as many words as ``docs``. The order is drawn from ``seed``, the id and the
     size, so reruns agree. Null is a source of its own. A document without words costs
     nothing and is taken once. Rows with the same id take their own places in the line. An
-    empty table gives none.
+    empty table gives none. Columns of ``docs`` with the new columns' names are replaced.
     """
+    docs = docs.drop("source_size", "target", "copies")
     narrow = docs.select(id_col, source_col, F.coalesce(size_col, F.lit(0)).cast("long").alias("_size"))
     line = stored(_line(narrow, id_col, source_col, seed), "line")
     count, total = line.agg(F.count(F.lit(1)), F.coalesce(F.sum("_size"), F.lit(0))).first()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -40,9 +41,9 @@ def _byte_of_letter() -> dict[str, int]:
 def encoder(path: str) -> Callable[[str], np.ndarray]:
     """Token ids of a text by the byte-level BPE vocabulary in the tokenizer file ``path``.
 
-    Names of special tokens in a text are ordinary text. Two libraries give the same ids:
-    the faster one takes all texts but those with very long unbroken runs, on which its
-    time grows with the square of the run."""
+    The name of a special token in a text gives that token. Two libraries give the same ids:
+    the faster one takes all texts but those with such names, and those with very long
+    unbroken runs, on which its time grows with the square of the run."""
     import tiktoken
     from tokenizers import Tokenizer
 
@@ -54,12 +55,12 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
     ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary["model"]["vocab"].items() if token not in special}
     fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     steady = Tokenizer.from_file(path)
-    steady.encode_special_tokens = True
+    names = re.compile("|".join(map(re.escape, sorted(special))) or r"(?!)")
 
     def encode(text: str) -> np.ndarray:
         words = text.split()
         letters_in_words = sum(map(len, words))
-        if max(map(len, words), default=0) > LONG_RUN or len(text) - letters_in_words > len(words) + LONG_RUN:
+        if max(map(len, words), default=0) > LONG_RUN or len(text) - letters_in_words > len(words) + LONG_RUN or names.search(text):
             return np.array(steady.encode(text, add_special_tokens=False).ids, np.uint32)
         return np.array(fast.encode_ordinary(text), np.uint32)
     return encode
@@ -136,11 +137,12 @@ def fewest_bins(lengths: np.ndarray, capacity: int, steps: int = 20) -> int:
     return best
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_rows: int = 25_000, rounds: int = 4) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_rows: int = 25_000, rounds: int | None = None) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces with a unique ``key`` and a ``length``.
 
     A group holds about ``group_rows`` pieces whatever the input's size. An exchange moves
-    whole sequences, so that a group that cannot improve keeps the packing it was given.
+    whole sequences, so that a group that cannot improve keeps the packing it was given. The
+    first exchange that saves no sequence is the last, unless ``rounds`` ends them earlier.
     """
     columns = pieces.columns
     schema = pieces.schema.simpleString()[7:-1] + ", sequence_id:long, offset:long, settled:boolean"
@@ -152,26 +154,26 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_rows: int = 25_00
             before = rows["sequence_id"].nunique() if turn else len(rows) + 1
             count = int(bins.max()) + 1
             if count < before:
-                rows = rows.assign(sequence_id=(turn << 58) + (int(group[0]) << 24) + bins, offset=offsets)
+                rows = rows.assign(sequence_id=(turn << 48) + (int(group[0]) << 24) + bins, offset=offsets)
             filled = rows.groupby("sequence_id")["length"].transform("sum")
             done = min(count, before) == fewest_bins(lengths, capacity)
             return rows.assign(settled=done | (filled == capacity))[[*columns, "sequence_id", "offset", "settled"]]
         return pack
 
     todo = pieces.withColumns({"sequence_id": F.lit(None).cast("long"), "offset": F.lit(None).cast("long")})
-    finished, spread = [], "key"
-    for turn in range(rounds):
+    finished, spread, turn, before = [], "key", 0, None
+    while True:
         groups = max(1, -(-todo.count() // group_rows))
         packed = stored(todo.withColumn("group", F.pmod(F.xxhash64(F.lit(turn), spread), F.lit(groups)))
                         .groupBy("group").applyInPandas(run(turn), schema), "packed")
+        count = packed.select("sequence_id").distinct().count()
         finished.append(packed.filter("settled"))
         left = packed.filter("not settled").drop("settled")
-        if groups == 1 or left.isEmpty():
+        if groups == 1 or turn + 1 == rounds or count == before or left.isEmpty():
             finished.append(packed.filter("not settled"))
             break
-        if turn == rounds - 1:
-            finished.append(packed.filter("not settled"))
-        todo, spread = left, "sequence_id"
+        before = left.select("sequence_id").distinct().count()
+        todo, spread, turn = left, "sequence_id", turn + 1
     out = finished[0]
     for part in finished[1:]:
         out = out.union(part)

@@ -9,6 +9,8 @@ patterns. All steps are DataFrame operations.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,20 +53,33 @@ def _valid(kind: str, value: str) -> Column:
     return F.length(digits).between(8, 15) if kind == "phone" else F.lit(True)
 
 
-def _found(texts: DataFrame, forms: dict[str, str]) -> DataFrame:
-    """Every match of each form: ``row, kind, start, value``, and the text on both sides of it.
+def _last_words(text: Column, n: int) -> Column:
+    return F.substring_index(F.rtrim(F.regexp_replace(text, r"[\x20\x09-\x0D]++", " ")), " ", -n)
+
+
+def _first_word(text: Column) -> Column:
+    return F.regexp_extract(text, r"^[\x20\x09-\x0D]*+([^\x20\x09-\x0D]++)", 1)
+
+
+def _found(texts: DataFrame, forms: dict[str, str], contexts: bool = False) -> DataFrame:
+    """Every match of each form: ``row, kind, start, value``. With ``contexts``, ``before`` has the two
+    words before it and ``after`` the word behind, back to the last match and on to the next.
 
     Splitting a text by a form gives the stretches between its matches, whose lengths tell
     where each match starts."""
+    def around(i: Column) -> list[Column]:
+        gaps = F.col("m.gaps")
+        return [_last_words(gaps[i], 2).alias("before"), _first_word(gaps[i + 1]).alias("after")] if contexts else []
+
     each = [F.struct(F.lit(kind).alias("kind"), F.split("text", form, -1).alias("gaps"),
                      F.regexp_extract_all("text", F.lit(form), F.lit(0)).alias("values")) for kind, form in forms.items()]
     matches = (texts.select("row", F.explode(F.array(*each)).alias("m")).filter(F.size("m.values") > 0)
                .select("row", "m.kind", F.posexplode(F.transform("m.values", lambda v, i: F.struct(
-                   v.alias("value"), F.length(F.col("m.gaps")[i]).alias("gap"),
-                   F.right(F.col("m.gaps")[i], F.lit(80)).alias("before"), F.left(F.col("m.gaps")[i + 1], F.lit(80)).alias("after"))))))
+                   v.alias("value"), F.length(F.col("m.gaps")[i]).alias("gap"), *around(i))))))
     so_far = Window.partitionBy("row", "kind").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("col.gap") + F.length("col.value")).over(so_far)
-    return matches.select("row", "kind", (end - F.length("col.value")).cast("long").alias("start"), "col.value", "col.before", "col.after")
+    return matches.select("row", "kind", (end - F.length("col.value")).cast("long").alias("start"), "col.value",
+                          *(["col.before", "col.after"] if contexts else []))
 
 
 def known_forms(texts: DataFrame) -> DataFrame:
@@ -75,22 +90,24 @@ def known_forms(texts: DataFrame) -> DataFrame:
     return found.filter(valid).select("row", "kind", "start", (F.col("start") + F.length("value")).alias("end"))
 
 
-def learnt_forms(texts: DataFrame, rounds: int = 3, support: float = 5.0, trust: float = 0.8) -> DataFrame:
+def learnt_forms(texts: DataFrame, support: float = 5.0, trust: float = 0.8) -> DataFrame:
     """``row, kind, start, end`` of identifiers in other forms that trusted contexts reveal.
 
     A pattern is the word before, the two words before or the word after a mention. Its score
-    for a kind is the summed score of its distinct instances over their number; known forms
-    score 1. With a score of ``trust`` and a sum of ``support`` it is trusted, and passes its
-    score on to instances that have a loose form of the kind."""
-    known = [F.when(F.col("value").rlike(form), kind) for kind, form in _FORMS.items()]
+    for a kind is the summed score of its distinct instances over their number; instances
+    with a usual form that passes its kind's check score 1. With a score of ``trust`` and a sum of
+    ``support`` it is trusted, and passes its score on to instances that have a loose form of the
+    kind. Rounds go on until one reveals nothing new."""
+    known = [F.when(F.exists(F.regexp_extract_all("value", F.lit(form), F.lit(0)), partial(_valid, kind)), kind)
+             for kind, form in _FORMS.items()]
     core = F.regexp_replace("value", r"^[\"'<\[{]+|[\"'>\]},;:.!?]+$", "")
     loose = F.array_compact(F.array(*[F.when(F.col("core").rlike(form), F.lit(kind)) for kind, form in _LOOSE.items()]))
     words = F.regexp_extract_all(F.lower("before"), F.lit(r"[^\x20\x09-\x0D]++"), F.lit(0))
-    after = F.regexp_extract(F.lower("after"), r"^[\x20\x09-\x0D]*+([^\x20\x09-\x0D]++)", 1)
+    after = F.lower("after")
     patterns = F.array(F.concat(F.lit("1 "), F.get("words", F.size("words") - 1)),
                        F.when(F.size("words") > 1, F.concat(F.lit("2 "), F.array_join(F.slice("words", -2, 2), " "))),
                        F.when(after != "", F.concat(F.lit("> "), after)))
-    mentions = stored(_found(texts, {"mention": _MENTION}).withColumns({"known": F.coalesce(*known), "core": core, "words": words})
+    mentions = stored(_found(texts, {"mention": _MENTION}, contexts=True).withColumns({"known": F.coalesce(*known), "core": core, "words": words})
                       .select("row", "core", "known", (F.col("start") + F.instr("value", F.col("core")) - 1).alias("start"),
                               F.when(F.col("known").isNull(), loose).alias("loose"), F.array_compact(patterns).alias("patterns")), "mentions")
 
@@ -98,16 +115,15 @@ def learnt_forms(texts: DataFrame, rounds: int = 3, support: float = 5.0, trust:
     seeds = graph.filter("known is not null").select("core", F.col("known").alias("kind"), F.lit(1.0).alias("score")).distinct()
     sizes = graph.groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= support)
     unknown = graph.filter(F.size("loose") > 0).select("pattern", "core", F.explode("loose").alias("kind"))
-    scores = seeds
-    for _ in range(rounds):
+    scores, before, found = seeds, -1, 0
+    while found > before:
         trusted = (graph.select("pattern", "core").join(scores, "core").groupBy("pattern", "kind")
                    .agg(F.sum("score").alias("sum")).join(sizes, "pattern").withColumn("trust", F.col("sum") / F.col("n"))
                    .filter((F.col("trust") >= trust) & (F.col("sum") >= support)).select("pattern", "kind", "trust"))
         revealed = stored(unknown.join(trusted, ["pattern", "kind"]).groupBy("core", "kind").agg(
             F.max("trust").alias("score")), "revealed")
-        if revealed.isEmpty():
-            break
         scores = seeds.union(revealed)
+        before, found = found, revealed.count()
     best = revealed.groupBy("core").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
     return (mentions.filter(F.size("loose") > 0).join(best, "core")
             .select("row", "kind", "start", (F.col("start") + F.length("core")).alias("end")))

@@ -18,7 +18,6 @@ TEXTS = [None, "", "Plain words, two  spaces\n\n", "naïve Straße 漢字 🙂 
 
 def _expected_ids(text):
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from prosopo.llm.personal_data import find_personal_data, mask_personal_data, personal_data
+from prosopo.llm.personal_data import find_personal_data, learnt_forms, mask_personal_data, personal_data
 
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -58,6 +58,27 @@ def test_contexts_reveal_unusual_forms(spark):
     assert all(len(found[i]) == 1 for i in range(30))
 
 
+def test_only_valid_identifiers_teach(spark):
+    rows = []
+    for i in range(30):
+        rows += [f"call me at +49 30 12345{i:02} today", f"from host 10.0.{i}.7 came", f"mail to user{i}@site{i}.example.com please", f"in year {1950 + i} it was"]
+    unusual = {"call me at (030) 1234567 today": ("phone", "(030) 1234567"), "from host 2001:db80::12:1 came": ("ip", "2001:db80::12:1"),
+               "mail to user12@localhost please": ("email", "user12@localhost"), "in year 1234.1234.1234.1234 it was": None}
+    docs = spark.createDataFrame(list(enumerate([*rows, *unusual])), "doc_id long, text string")
+    found = {r.doc_id - len(rows): r.spans for r in personal_data(docs).collect()}
+    for i, (text, want) in enumerate(unusual.items()):
+        assert [(s.kind, text[s.start:s.end]) for s in found[i]] == ([want] if want else [])
+
+
+def test_learning_goes_on_while_it_finds_anything(spark):
+    # In every context most addresses are known from the one before, and a few are new.
+    new = [[f"user{i}@site.example.com" for i in range(16)], *([f"u{stage}x{i}@localhost" for i in range(n)] for stage, n in enumerate((8, 4, 2, 1, 1)))]
+    rows = [f"{'abcde'[stage]} {address}" for stage in range(5) for address in new[stage] + new[stage + 1]]
+    texts = spark.createDataFrame(list(enumerate(rows)), "row long, text string")
+    found = {rows[r.row][r.start:r.end] for r in learnt_forms(texts, support=0.05, trust=0.05).collect()}
+    assert found == {address for stage in new[1:] for address in stage}
+
+
 def test_masking_keeps_everything_else(spark):
     texts = ["to a@b.co or +49 30 1234567 end", None, "", "plain é", "10.0.0.1"]
     docs = spark.createDataFrame([(i % 2, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, row string")
