@@ -2,7 +2,10 @@
 
 Each stage reads what the one before it wrote. All but the last return the columns of
 ``documents``; the last places every piece of the remaining text in a training sequence.
-Rows without an id are kept by every stage that cannot judge them.
+
+Rows without an id are judged like others. A null text is no one's copy, holds no personal data,
+costs the mix nothing and is packed like an empty one. Rows may repeat, and have further columns
+of any name: all but the last stage pass these on. An empty table gives one.
 """
 
 from __future__ import annotations
@@ -25,12 +28,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies; of rows with the same id, one."""
-    copies = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    left = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    repeated = left.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id")
-    once = left.join(repeated, "doc_id").select(*docs.columns).dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once)
+    """One document of each group of near copies. Rows are told apart by keys of their own, so
+    different texts under one id both stay."""
+    keyed = stored(docs.select(F.monotonically_increasing_id().alias("key"), "text", F.struct("*").dropFields("text").alias("doc")), "keyed")
+    copies = near_duplicates(keyed, "key").filter("not kept").select("key")
+    return keyed.join(copies, "key", "left_anti").select(*["text" if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +43,9 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    sized = docs.withColumn("_words", count_words("text"))
-    return (mix_sources(sized, size_col="_words").filter("copies > 0").withColumn("_copy", F.explode(F.expr("sequence(1, copies)")))
-            .select(*docs.columns))
+    sized = docs.select("doc_id", "source", count_words("text").alias("size"), F.struct("*").alias("doc"))
+    taken = mix_sources(sized).filter("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    return taken.select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
