@@ -92,3 +92,28 @@ def bishop_succession(spark: SparkSession, data_dir: str) -> DataFrame:
     return order.join(before, ["diocese_id", "position"], "left").join(names, "person_id").select(
         "diocese_id", F.col("position").cast("int").alias("position"), "office_id", "person_id", "givenname", "familyname",
         "num_date_begin", "num_date_end", "previous_person_id", (F.col("num_date_begin") - F.col("__until")).alias("gap_years"))
+
+
+def career_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people took up one role before another, for any two roles, and the median years between.
+
+    A person takes up a role in the earliest year of their offices in it. Roles taken up in the same
+    year have no order."""
+    offices = with_canonical_person(spark, data_dir, with_years(person_offices(spark, data_dir)).filter(
+        F.col("role").isNotNull() & F.col("first").isNotNull()))
+    taken_up = materialize(offices.groupBy("who_kind", "who_id", "role").agg(F.min("first").alias("year")))
+    later = taken_up.select("who_kind", "who_id", F.col("role").alias("to_role"), F.col("year").alias("to_year"))
+    years = F.col("to_year") - F.col("year")
+    return (taken_up.withColumnRenamed("role", "from_role").join(later, ["who_kind", "who_id"]).filter(years > 0)
+            .groupBy("from_role", "to_role").agg(F.count(F.lit(1)).alias("n_persons"), F.median(years).alias("median_years")))
+
+
+def shared_canons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people held offices in both of two chapters, and how many of them in both at once."""
+    person = ["who_kind", "who_id"]
+    seats = materialize(unbroken_series(chapter_offices(spark, data_dir), ["institution_id", *person]))
+    a = seats.select(*person, F.col("institution_id").alias("chapter_a"), "first", "last")
+    b = seats.select(*person, F.col("institution_id").alias("chapter_b"), F.col("first").alias("b_first"), F.col("last").alias("b_last"))
+    at_once = F.coalesce((F.col("first") <= F.col("b_last")) & (F.col("b_first") <= F.col("last")), F.lit(False))
+    return (a.join(b, person).filter("chapter_a < chapter_b").groupBy("chapter_a", "chapter_b", *person).agg(F.bool_or(at_once).alias("met"))
+            .groupBy("chapter_a", "chapter_b").agg(F.count(F.lit(1)).alias("n_persons"), F.count_if("met").alias("n_at_once")))

@@ -1,4 +1,5 @@
-"""The editors' worklist: what imports and linking could not place or had to set aside."""
+"""What editors have to look at: rows that imports and linking could not place or had to set aside,
+and persons whose dates contradict each other."""
 
 from __future__ import annotations
 
@@ -8,12 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import clean_strings
+from ..functions.dates import add_life_dates
 from ..functions.identifiers import cited_bishop_number
 from ..operators.keys import split_conflicts
 from ..session import materialize
 from ..sources.tables import load
-from .linkage import link_entities
-from .offices import lookup_dioceses, offices_without_person
+from .linkage import BISHOP, CANON, REGISTER, link_entities
+from .offices import lookup_dioceses, offices_without_person, person_offices
+from .persons import import_bishops, import_canons
 from .places import labels_of_unknown_places
 
 
@@ -51,3 +54,25 @@ def review_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         _findings(citing.join(bishops, "cited", "left_anti"), "unknown_bishop", "id_canon", one),
         _findings(merged.join(targets, "merged_into", "left_anti"), "lost_merge", "id_canon", one),
         _findings(shared, "shared_record", "role_id", source="role_kind")])
+
+
+def date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons and offices whose years cannot all be true: ``(finding, person_kind, person_id, office_id, years)``.
+
+    ``death_before_birth`` is about the person alone. An office can be ``office_reversed`` (it ends before it
+    begins), ``office_before_birth`` and ``office_after_death``. ``years`` says by how much; a missing or equal
+    year is no conflict."""
+    members = add_life_dates(clean_strings(load(spark, data_dir, "register_person").filter(~F.col("deleted"))))
+    parts = [(CANON, "id_canon", import_canons(spark, data_dir)), (BISHOP, "id_bishop", import_bishops(spark, data_dir)),
+             (REGISTER, "person_id", members)]
+    people = materialize(reduce(DataFrame.unionByName, [
+        rows.select(F.lit(kind).alias("person_kind"), F.col(key).alias("person_id"), F.col("num_date_birth").alias("birth"),
+                    F.col("num_date_death").alias("death")) for kind, key, rows in parts]))
+    person = ["person_kind", "person_id"]
+    begin, end = F.col("num_date_begin"), F.col("num_date_end")
+    tests = {"office_reversed": begin - end, "office_before_birth": F.col("birth") - end, "office_after_death": begin - F.col("death")}
+    found = F.array(*[F.struct(F.lit(name).alias("finding"), years.alias("years")) for name, years in tests.items()])
+    offices = person_offices(spark, data_dir).join(people, person).select(*person, "office_id", F.inline(found))
+    lives = people.select(*person, F.lit(None).cast("bigint").alias("office_id"), F.lit("death_before_birth").alias("finding"),
+                          (F.col("birth") - F.col("death")).alias("years"))
+    return offices.unionByName(lives).filter("years > 0").select("finding", *person, "office_id", "years")

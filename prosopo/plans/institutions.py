@@ -11,12 +11,16 @@ task beyond what the join itself partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import strip_blank
+from ..operators.keys import positions_within
+from ..session import materialize
 from ..sources.documents import (estimate_periods, explode_locations, failed_fetches, latest_documents,
-                                 monastery_documents, place_documents, place_links, place_names)
+                                 monastery_documents, place_documents, place_links, place_names, with_outcome)
 from ..sources.tables import load
 from .offices import import_canon_offices
 
@@ -54,6 +58,51 @@ def unusable_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return failed_fetches(load(spark, data_dir, "fetched_doc"))
 
 
+_COMPARED = ("name", "patrocinium", "status")
+_LOCATION_TEXTS = ("placeName", "locationName")
+
+
+def _comparable(fetched: DataFrame) -> DataFrame:
+    """Usable monastery documents in the order of their fetching, with texts trimmed and locations that have an id."""
+    good = with_outcome(fetched.filter(F.col("endpoint") == "monastery")).filter("good")
+    docs = positions_within(monastery_documents(good.select("endpoint", "object_id", "doc_id", "fetched_at", "body"), keep=["fetched_at"]),
+                            "object_id", ["fetched_at", "doc_id"])
+
+    def tidy(location: Column) -> Column:
+        return reduce(lambda place, c: place.withField(c, strip_blank(location[c])), _LOCATION_TEXTS, location)
+    known = F.filter(F.coalesce("locations", F.array()), lambda place: place["monasteryLocationId"].isNotNull())
+    return docs.select("object_id", "doc_id", "position", *[strip_blank(c).alias(c) for c in _COMPARED],
+                       F.array_distinct(F.transform(known, tidy)).alias("locations"))
+
+
+def institution_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in each monastery's record since it was last fetched, one row per difference.
+
+    ``name``, ``patrocinium`` and ``status`` give both values. Locations are compared by their id, which
+    ``location_added``, ``location_dropped`` and ``location_changed`` name."""
+    docs = materialize(_comparable(load(spark, data_dir, "fetched_doc")))
+    before = docs.select("object_id", (F.col("position") + 1).alias("position"), *[F.col(c).alias(f"old_{c}") for c in (*_COMPARED, "locations")])
+    pairs = docs.join(before, ["object_id", "position"])
+
+    def ids(column: str) -> Column:
+        return F.array_distinct(F.transform(column, lambda place: place["monasteryLocationId"]))
+
+    def under(column: str, number: Column) -> Column:
+        return F.array_sort(F.filter(column, lambda place: place["monasteryLocationId"] == number))
+    changed = F.filter(F.array_intersect(ids("locations"), ids("old_locations")), lambda n: under("locations", n) != under("old_locations", n))
+    places = {"location_added": F.array_except(ids("locations"), ids("old_locations")),
+              "location_dropped": F.array_except(ids("old_locations"), ids("locations")), "location_changed": changed}
+    no_text, no_id = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+
+    def difference(field: str, number: Column) -> Column:
+        old, new = (F.col(f"old_{field}"), F.col(field)) if field in _COMPARED else (no_text, no_text)
+        return F.struct(F.lit(field).alias("field"), number.alias("location_id"), old.alias("old_value"), new.alias("new_value"))
+    texts = [F.when(~F.col(c).eqNullSafe(F.col(f"old_{c}")), difference(c, no_id)) for c in _COMPARED]
+    found = F.concat(F.array_compact(F.array(*texts)), *[
+        F.transform(numbers, partial(difference, field)) for field, numbers in places.items()])
+    return pairs.select("object_id", "doc_id", F.inline(found))
+
+
 def chapters(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(institution_id, chapter)``: the cathedral chapters among the institutions."""
     return (import_institutions(spark, data_dir).filter("is_chapter")

@@ -65,11 +65,11 @@ def _text(c: Column) -> Column:
     return strip_blank(c)
 
 
-def monastery_documents(latest: DataFrame) -> DataFrame:
-    """Typed monastery documents: one row per document with its locations array."""
+def monastery_documents(latest: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Typed monastery documents: one row per document with its locations array, and the columns to ``keep``."""
     j = F.from_json("body", MONASTERY_SCHEMA)
     return latest.select(
-        "object_id", "doc_id",
+        "object_id", "doc_id", *keep,
         F.coalesce(j["id"], F.col("object_id").try_cast("bigint")).alias("institution_id"),
         _text(j["name"]).alias("name"), _text(j["patrocinium"]).alias("patrocinium"),
         j["status"].alias("status"), j["locations"].alias("locations"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _MANIFEST = "table string, path string, n_rows bigint"
@@ -109,3 +109,15 @@ def reload_scope(store: TableStore, table: str, fresh: DataFrame, scope_col: str
     untouched. Reloading the same input twice gives the same table; an empty input leaves
     only the other sources."""
     return store.commit({table: replace_scope(store.read(table), fresh, scope_col, scope_value)})
+
+
+def reload_rows(store: TableStore, table: str, fresh: DataFrame, owned: Column) -> tuple[int, int]:
+    """Replace the rows of a published table for which ``owned`` holds, and no others, by ``fresh`` ones.
+
+    Returns how many rows were removed and written. Reloading twice gives the same table."""
+    current = store.read(table)
+    kept = current.filter(~F.coalesce(owned, F.lit(False)))
+    before, remaining, written = store.row_counts()[table], Observation(), Observation()
+    count = F.count(F.lit(1)).alias("n")
+    store.commit({table: kept.observe(remaining, count).unionByName(fresh.select(*current.columns).observe(written, count))})
+    return before - remaining.get["n"], written.get["n"]

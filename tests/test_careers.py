@@ -80,3 +80,19 @@ def test_succession(spark, careers_dir):
 def test_suggested_links_share_name_place_and_time(spark, careers_dir):
     # Person 7 served at another time; Otto has no family name. Both offices of person 6 meet canon 2's.
     assert _rows(suggestions.suggest_person_links(spark, careers_dir)) == [(2, 6, 1, 2, True)]
+
+
+def test_steps_between_roles(spark, make_tables):
+    offices = [(1, "Domherr", "1400"), (1, "Propst", "1410"), (1, "Propst", "1390"), (2, "Domherr", "1400"), (2, "Propst", "1404"),
+               (3, "Domherr", "1400"), (3, "Propst", "1409"), (3, "Abt", "1409"), (4, "Abt", "?")]
+    data_dir = make_tables(canon_source=[canon(i) for i in range(1, 5)],
+                           office_source=[source_office(n, who, role_name=role, date_begin=year) for n, (who, role, year) in enumerate(offices)])
+    assert _rows(careers.career_steps(spark, data_dir)) == [
+        ("Domherr", "Abt", 1, 9.0), ("Domherr", "Propst", 2, 6.5), ("Propst", "Domherr", 1, 10.0)]
+
+
+def test_chapters_that_share_canons(spark, make_tables):
+    offices = [(1, 77, "1400", "1410"), (1, 78, "1410", None), (2, 77, "1400", "1410"), (2, 78, "1411", None), (3, 78, None, None), (3, 79, "1400", None)]
+    data_dir = make_tables(canon_source=[canon(i) for i in range(1, 4)], fetched_doc=[monastery(i, f"Domstift {i}") for i in (77, 78)] + [monastery(79, "Abtei")],
+                           office_source=[source_office(n, who, monastery_id=at, date_begin=b, date_end=e) for n, (who, at, b, e) in enumerate(offices)])
+    assert _rows(careers.shared_canons(spark, data_dir)) == [(77, 78, 2, 1)]
