@@ -166,10 +166,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_rows: int = 25_00
         groups = max(1, -(-todo.count() // group_rows))
         packed = stored(todo.withColumn("group", F.pmod(F.xxhash64(F.lit(turn), spread), F.lit(groups)))
                         .groupBy("group").applyInPandas(run(turn), schema), "packed")
-        count = packed.select("sequence_id").distinct().count()
         finished.append(packed.filter("settled"))
         left = packed.filter("not settled").drop("settled")
-        if groups == 1 or turn + 1 == rounds or count == before or left.isEmpty():
+        if (groups == 1 or turn + 1 == rounds or left.isEmpty()
+                or turn and packed.select("sequence_id").distinct().count() == before):
             finished.append(packed.filter("not settled"))
             break
         before = left.select("sequence_id").distinct().count()
