@@ -31,6 +31,7 @@ _MONTHS = ("Januar", "Februar", "März", "April", "Mai", "Juni", "Juli", "August
 _BEFORE = ("vor", "bis", "spätestens", "spät.", "v.")
 _AFTER = ("nach", "frühestens", "seit", "ab")
 _ABOUT = ("circa", "ca.", "wahrscheinlich", "wohl", "etwa", "evtl.")
+_TAKEN_UP = ("erwählt", "belegt")  # said of the office that begins in the year
 _NEUTER = ("erstes", "zweites", "drittes", "viertes")
 _FEMININE = ("erste", "zweite")
 
@@ -74,7 +75,7 @@ _DAY_AND_MONTH = rf"(?: [1-9]\d?\.)?(?: {_any_of(_MONTHS)})?"
 _TWO_CENTURIES = rf"(?iu)([1-9]\d?)\.(?:/| oder ){_CENTURY}"
 _BETWEEN = f"zwischen {_YEAR} und {_YEAR}"
 _LEADING_CENTURY = f"^ *{_CENTURY}"
-_LEADING = "^(?:erwählt |belegt | *)"
+_LEADING = f"^(?:{_any_of(_TAKEN_UP)} )?"
 
 
 def _within(number: int, pattern: str, first: int, last: int) -> Rule:
