@@ -89,10 +89,19 @@ class TableStore:
             written = Observation()
             df.observe(written, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
             entries[name] = path, written.get["n"]
+        return self._publish(v, entries)
+
+    def adopt(self, other: TableStore) -> int:
+        """Publish the current tables of another store here, all at once and without copying them.
+
+        They replace the tables of this store; their files stay where they are."""
+        return self._publish(self.next_version(), other._manifest())
+
+    def _publish(self, version: int, entries: dict[str, tuple[str, int]]) -> int:
         rows = [(table, *entry) for table, entry in sorted(entries.items())]
         (self.spark.createDataFrame(rows, _MANIFEST).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.root}/_manifests/v={v:06d}"))
-        return v
+         .write.mode("errorifexists").json(f"{self.root}/_manifests/v={version:06d}"))
+        return version
 
 
 def replace_scope(current: DataFrame, fresh: DataFrame, scope_col: str, scope_value: str) -> DataFrame:
