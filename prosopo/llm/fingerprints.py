@@ -115,8 +115,8 @@ def compare_with_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     parts = firsts.select("part").withColumn("next", F.lead("part").over(Window.orderBy("part")))
     lowest = firsts.agg(F.min("part").alias("lowest"))
     following = (parts.join(F.broadcast(lowest), F.lit(True)).select("part", F.coalesce("next", "lowest").alias("next"))
-                 .join(firsts.withColumnRenamed("part", "next"), "next").select("part", "following"))
-    ends = compared.filter("last").join(following, "part").select("id", "text", "following").mapInArrow(_finish, fields)
+                 .join(firsts.withColumnRenamed("part", "next").hint("merge"), "next").select("part", "following"))
+    ends = compared.filter("last").join(following.hint("merge"), "part").select("id", "text", "following").mapInArrow(_finish, fields)
     inside = compared.filter("not first and not last").drop("part", "first", "last", "text")
     return inside.union(ends).withColumnRenamed("id", id_col)
 
@@ -151,7 +151,8 @@ def within_radius(queries: DataFrame, index: DataFrame, radius: int = 24, blocks
 
     part = [F.bit_count(F.conv(F.substring("query", i, 8), 16, 10).cast("long").bitwiseXOR(
         F.conv(F.substring("found", i, 8), 16, 10).cast("long"))) for i in range(1, digits, 8)]
-    return (table(queries, "query", True).join(table(index, "found", False), ["block", "value"]).select("query", "found").distinct()
+    # Each query has hundreds of keys, which Spark's estimate of sizes doesn't see: never broadcast them.
+    return (table(queries, "query", True).hint("merge").join(table(index, "found", False), ["block", "value"]).select("query", "found").distinct()
             .withColumn("distance", sum(part[1:], part[0])).filter(F.col("distance") <= radius))
 
 
@@ -161,8 +162,9 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     ``n_close`` counts the documents whose fingerprints lie within 24 bits of the document's,
     itself included, for every document with an id divisible by 100."""
     compared = stored(compare_with_edited(documents(spark, data_dir)), "fingerprints")
+    chosen = F.coalesce(F.col("doc_id") % 100 == 0, F.lit(False))
+    asked = compared.filter(chosen)
     sizes = compared.groupBy(F.col("fingerprint").alias("found")).agg(F.count(F.lit(1)).alias("n"))
-    close = within_radius(compared.filter("doc_id % 100 = 0"), compared).join(sizes, "found").groupBy("query").agg(
-        F.sum("n").alias("n_close"))
-    asked = compared.filter("doc_id % 100 = 0").select("doc_id", F.col("fingerprint").alias("query")).join(close, "query")
-    return compared.join(asked.drop("query"), "doc_id", "left")
+    close = within_radius(asked, compared).join(sizes.hint("merge"), "found").groupBy("query").agg(F.sum("n").alias("n_close"))
+    counted = asked.select("doc_id", F.col("fingerprint").alias("query")).join(close.hint("merge"), "query").drop("query")
+    return asked.join(counted.hint("merge"), "doc_id", "left").unionByName(compared.filter(~chosen), allowMissingColumns=True)

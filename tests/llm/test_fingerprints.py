@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from prosopo.llm.fingerprints import compare_with_edited, edited_text, within_radius
+from prosopo.llm.fingerprints import compare_with_edited, edited_text, fingerprint_documents, within_radius
 
 
 def _rows():
@@ -63,3 +63,13 @@ def test_near_copies_are_within_the_default_radius(spark):
     df = spark.createDataFrame([(f"{p:064x}",) for p in near], "fingerprint string")
     got = {tuple(r) for r in within_radius(df.filter(F.col("fingerprint") == f"{base:064x}"), df).collect()}
     assert got == {(f"{base:064x}", f"{p:064x}", flips) for flips, p in enumerate(near) if flips <= 24}
+
+
+def test_nothing_that_grows_with_the_corpus_is_broadcast(spark, tmp_path):
+    rows = [(i, f"made up text {i // 2}") for i in range(0, 1000, 50)] + [(None, "no id")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = fingerprint_documents(spark, str(tmp_path))
+    got = {r.doc_id: r.n_close for r in found.collect()}
+    assert len(got) == len(rows)
+    assert all((n is not None) == (i is not None and i % 100 == 0) for i, n in got.items())
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
