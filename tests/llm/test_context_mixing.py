@@ -3,10 +3,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from prosopo.llm.context_mixing import code_tree, score_texts
+from prosopo.llm.context_mixing import Events, _condensed, _counted, _fitted, _packed, _plain, code_tree, score_texts
 
 
 def _corpus(n):
@@ -46,3 +47,13 @@ def test_every_byte_has_its_own_path():
     paths = {tuple(zip(tree.node[b, :d].tolist(), tree.bit[b, :d].tolist(), strict=True)) for b, d in enumerate(tree.depth)}
     assert len(paths) == 256
     assert sum(2.0 ** -int(d) for d in tree.depth) == 1
+
+
+def test_starting_weights_learn_from_every_training_text():
+    texts = pa.table({"chunk": [7] * 3000, "text": _corpus(3000)})
+    data, begin = _plain(texts.column("text").combine_chunks())
+    tree, events = code_tree(np.bincount(data, minlength=256)), Events.of(data, begin)
+    keys, counts = _counted([events.keys()], [np.tile(events.count, 3)])
+    assert counts.sum() == 3 * len(data) and len(data) > 1 << 20
+    known = pa.table({"contexts": [_packed(keys)], "context_counts": [_packed(counts.astype(np.int32))]})
+    assert sum(_fitted(tree)(pa.Table.from_batches(_condensed(texts.to_batches())), known).column("n")[0].as_py()) == tree.depth[data].sum()
