@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from made_up import WHEN, bishop, canon, member, monastery, number, register_office, source_office
 from prosopo.plans.place_records import load_place_records, resolve_place_names
@@ -95,7 +96,7 @@ def test_release(spark, people):
         ("diocese", None): 1, ("institution", None): 1, ("role", None): 1}
     release, build = TableStore(spark, root), TableStore(spark, new_work_dir(spark, "build"))
     build.adopt(release)
-    build.commit({"office/canon": release.read("office/canon").withColumn("person_id", release.read("office/canon").person_id + 1000)})
+    build.commit({"office/canon": release.read("office/canon").withColumn("person_id", F.col("person_id") + 1000)})
     with pytest.raises(ValueError, match="office/canon"):
         switch_release(release, build)
     assert release.row_counts() == TableStore(spark, root).row_counts() and len(release.versions()) == 1
