@@ -31,7 +31,7 @@ def entity_eras(spark: SparkSession, data_dir: str) -> DataFrame:
     """Era of every entity over its canon and register records: overall (``'all'``) and
     per cathedral chapter."""
     members = materialize(entity_members(link_entities(spark, data_dir)))
-    return eras_of(spark, data_dir, members, person_offices(spark, data_dir, (CANON, REGISTER)))
+    return eras_of(spark, data_dir, members, person_offices(spark, data_dir, (CANON, REGISTER), members.select("person_kind", "person_id")))
 
 
 def eras_of(spark: SparkSession, data_dir: str, members: DataFrame, all_offices: DataFrame) -> DataFrame:

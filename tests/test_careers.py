@@ -5,6 +5,7 @@ import pytest
 from made_up import bishop, canon, member, monastery, number, register_office, source_office
 from prosopo.operators.keys import positions_within
 from prosopo.plans import careers, suggestions
+from prosopo.plans.offices import person_offices
 
 CHAPTER = 77
 
@@ -57,6 +58,15 @@ def careers_dir(make_tables):
         fetched_doc=[monastery(CHAPTER, "Domstift Speyer")])
 
 
+def test_offices_of_wanted_persons_or_institutions(spark, careers_dir):
+    every = person_offices(spark, careers_dir)
+    persons = spark.createDataFrame([("register", 5), ("register", 5), ("canon", 1), ("bishop", 5)], "person_kind string, person_id long")
+    want = _rows(every.filter("person_kind = 'register' and person_id = 5 or person_kind = 'canon' and person_id = 1"))
+    assert want and _rows(person_offices(spark, careers_dir, wanted=persons)) == want
+    chapter = spark.createDataFrame([(CHAPTER,)], "monastery_id long")
+    assert _rows(person_offices(spark, careers_dir, wanted=chapter)) == _rows(every.filter(every.institution_id == CHAPTER))
+
+
 def test_spans_join_the_offices_of_all_records(spark, careers_dir):
     got = careers.entity_office_spans(spark, careers_dir).filter("name_kind = 'bishop'")
     assert _rows(got) == [("bishop", 9, "Bischof", 1400, 1412, 1), ("bishop", 9, "Bischof", None, None, 1),
