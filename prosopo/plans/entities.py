@@ -69,7 +69,7 @@ def entity_sort_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = links.select("name_kind", "name_id", "step").distinct()
     first = links.filter(F.col("prio_role") == 1).select(
         "name_kind", "name_id", "step", F.col("role_kind").alias("person_kind"), F.col("role_id").alias("person_id"))
-    offices = person_offices(spark, data_dir).join(chapters(spark, data_dir), "institution_id", "left")
+    offices = person_offices(spark, data_dir, wanted=first.select("person_kind", "person_id")).join(chapters(spark, data_dir), "institution_id", "left")
     keys = (first.join(offices, ["person_kind", "person_id"])
             .groupBy("name_kind", "name_id", "step")
             .agg(F.min("chapter").alias("chapter_key"), F.min("date_sort_key").alias("date_key")))
