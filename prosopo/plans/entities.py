@@ -82,8 +82,8 @@ def office_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canon and register offices keyed by the canonical record of their person, with the
     chapter name, plus a row with the normalised role name where it differs."""
     source = F.when(F.col("person_kind") == CANON, "office_source").otherwise("register_office")
-    o = person_offices(spark, data_dir, (CANON, REGISTER)).withColumn("source", source)
     pairs = materialize(canonical_pairs(spark, data_dir))
+    o = person_offices(spark, data_dir, (CANON, REGISTER), pairs.select("person_kind", "person_id")).withColumn("source", source)
     x = (o.join(pairs, ["person_kind", "person_id"])
          .join(chapters(spark, data_dir), "institution_id", "left"))
     columns = ["canon_kind", "canon_person_id", "source", "office_id", "role_name", "chapter"]
