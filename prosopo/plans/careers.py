@@ -42,7 +42,7 @@ def entity_office_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Offices without any year form one more row per entity and role, with null years."""
     members = materialize(entity_members(link_entities(spark, data_dir)))
-    offices = members.join(with_years(person_offices(spark, data_dir)), ["person_kind", "person_id"])
+    offices = members.join(with_years(person_offices(spark, data_dir, wanted=members.select("person_kind", "person_id"))), ["person_kind", "person_id"])
     return unbroken_series(offices, ["name_kind", "name_id", "role"])
 
 
