@@ -49,9 +49,8 @@ def entity_office_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def chapter_offices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offices held in cathedral chapters, with the years they ran and ``(who_kind, who_id)``:
     the record that represents the holder, so that someone known to two sources is one person."""
-    in_chapter = with_years(person_offices(spark, data_dir, (CANON, REGISTER))).join(
-        chapters(spark, data_dir).select("institution_id").distinct(), "institution_id", "left_semi")
-    return with_canonical_person(spark, data_dir, in_chapter)
+    wanted = materialize(chapters(spark, data_dir).select(F.col("institution_id").alias("monastery_id")).distinct())
+    return with_canonical_person(spark, data_dir, with_years(person_offices(spark, data_dir, (CANON, REGISTER), wanted)))
 
 
 def with_canonical_person(spark: SparkSession, data_dir: str, offices: DataFrame) -> DataFrame:
