@@ -49,7 +49,7 @@ def publish_entity_records(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = link_inputs(spark, data_dir)
     members = materialize(entity_members(link_entities(spark, data_dir, inputs)))
     person = ["person_kind", "person_id"]
-    all_offices = person_offices(spark, data_dir)
+    all_offices = person_offices(spark, data_dir, wanted=members.select(*person))
     offices = members.join(all_offices, person).groupBy(*ENTITY).agg(F.sort_array(F.collect_list(F.struct(*OFFICE_FIELDS))).alias("offices"))
     known = members.join(identifiers_of_records(spark, data_dir), person).groupBy(*ENTITY).agg(
         F.sort_array(F.collect_set(F.struct("authority_id", "value"))).alias("identifiers"))
