@@ -31,8 +31,8 @@ def suggest_person_links(spark: SparkSession, data_dir: str) -> DataFrame:
     dioceses = lookup_dioceses(spark, data_dir).select("diocese_name", "diocese_id")
     # Offices alike in place and years count as one row with their number.
     offices = materialize(
-        with_years(person_offices(spark, data_dir, (CANON, REGISTER))).filter(F.col("first").isNotNull())
-        .join(alone, person, "left_semi").join(dioceses, "diocese_name", "left")
+        with_years(person_offices(spark, data_dir, (CANON, REGISTER), alone)).filter(F.col("first").isNotNull())
+        .join(dioceses, "diocese_name", "left")
         .filter(F.coalesce("institution_id", "diocese_id").isNotNull())
         .groupBy(*person, "institution_id", "diocese_id", "first", "last").agg(F.count(F.lit(1)).alias("n")))
 
