@@ -104,5 +104,5 @@ def load_register_bishops(spark: SparkSession, data_dir: str, root: str | None =
         "reference": _biographies(spark, data_dir, people),
         "identifier": authority_rows(people, REGISTER_BISHOP, "person_id", AUTHORITY_COLUMNS),
         "name_variant": name_tables(people, REGISTER)["name_variant"],
-        "office": import_register_offices(spark, data_dir).join(people.select("person_id"), "person_id", "left_semi"),
+        "office": import_register_offices(spark, data_dir, people.select("person_id")),
         "same_person": people.select("person_id", F.lit(BISHOP).alias("kind"), F.col("id_bishop").alias("id"))})
