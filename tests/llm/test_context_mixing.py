@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from prosopo.llm.context_mixing import Events, _condensed, _counted, _fitted, _packed, _plain, code_tree, score_texts
+from prosopo.llm.context_mixing import Events, _condensed, _counted, _fitted, _numbers, _packed, _plain, code_tree, score_texts
 
 
 def _corpus(n):
@@ -57,3 +57,13 @@ def test_starting_weights_learn_from_every_training_text():
     assert counts.sum() == 3 * len(data) and len(data) > 1 << 20
     known = pa.table({"contexts": [_packed(keys)], "context_counts": [_packed(counts.astype(np.int32))]})
     assert sum(_fitted(tree)(pa.Table.from_batches(_condensed(texts.to_batches())), known).column("n")[0].as_py()) == tree.depth[data].sum()
+
+
+def test_numbers_are_exchanged_in_little_room():
+    counts = np.random.default_rng(1).geometric(0.7, 100_000).astype(np.int32)
+    hashes = np.sort(np.random.default_rng(2).integers(0, 1 << 63, 100_000).astype(np.uint64))
+    for values in (counts, hashes, counts[:0]):
+        packed = _packed(values)
+        assert (_numbers(pa.chunked_array([[packed]], pa.binary()), values.dtype.type)[0] == values).all()
+        assert len(packed) <= 0.85 * values.nbytes
+    assert len(_packed(counts)) < 0.1 * counts.nbytes
