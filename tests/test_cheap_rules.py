@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from prosopo.functions.cleaning import clean
-from prosopo.functions.dates import _bound_rules, _first_match, _sort_rules
+from prosopo.functions.dates import _bound_rules, _first_match, _sort_rules, add_sort_key, add_year_bounds
 from prosopo.plans.offices import role_clean
 
 TEXTS = ["1472", "vor 3. Mai 1300", "VOR 1300", "um 1480", "2. Hälfte des 15. Jhs.", "2. hälfte des 15. jhs.", "14./15. Jahrhundert", "12", "99 v",
@@ -24,6 +24,26 @@ def test_first_match_is_that_of_trying_every_pattern(spark):
         assert len({r.found for r in rows}) > 6
 
 
+def test_numbers_are_those_of_the_first_match(spark):
+    df = spark.createDataFrame([(t,) for t in [*TEXTS, "um 99999999999999999999", "zwischen 1294 und 99999999999999999999"]], "text string")
+    for patterns in ([r.pattern for r in _bound_rules()], [p for p, _, _ in _sort_rules()]):
+        for row in _first_match(df, "text", patterns, ("", "?"), "found").collect():
+            if not row.found:
+                assert (row.found_first, row.found_last) == (None, None)
+                continue
+            numbers = [int(n) for n in re.search(patterns[row.found - 1], row.text).groups()]
+            first, last = numbers[0], numbers[-1]
+            assert row.found_first == (first if first < 2**63 else None)
+            assert row.found_last == (last if last < 2**63 else None)
+
+
+def test_one_expression_tries_all_date_rules(spark):
+    df = spark.createDataFrame([("um 1480",)], "text string")
+    for dated in (add_year_bounds(df, "text", "y"), add_sort_key(df, "text", "k")):
+        plan = dated._jdf.queryExecution().optimizedPlan().toString()
+        assert sum(plan.count(name) for name in ("regexp_replace(", "regexp_extract(", "RLIKE")) < 15
+
+
 def test_cleaning_by_hand(spark):
     texts = ["a", " a", "a ", "-a-", "- a", "a b", " ", "--", "", None, "a-\n", "a\n", "a -", "- -", "a\nb", "a "]
 
