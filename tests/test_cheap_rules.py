@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from prosopo.functions.cleaning import clean
 from prosopo.functions.dates import _bound_rules, _first_match, _sort_rules, add_sort_key, add_year_bounds
-from prosopo.plans.offices import role_clean
+from prosopo.plans.offices import add_office_sort_key, role_clean
 
 TEXTS = ["1472", "vor 3. Mai 1300", "VOR 1300", "um 1480", "2. Hälfte des 15. Jhs.", "2. hälfte des 15. jhs.", "14./15. Jahrhundert", "12", "99 v",
          "frühes 9. Jh.", "erwählt 1401", "zwischen 1294 und 1297", "(1300)", "1500er Jahre", "Anfang der 1500er Jahre", "wohl im 9. Jh", "x1450", "", "?", None,
@@ -60,3 +60,8 @@ def test_a_role_name_is_cleaned_once(spark):
     found = df.select(role_clean("role").alias("r"))
     assert [r.r for r in found.collect()] == ["Domherr", "Domherr", "Dekan", None]
     assert found._jdf.queryExecution().analyzed().toString().count("^-+|-+$") <= 4
+
+
+def test_the_end_gives_the_sort_key_only_where_the_begin_is_unknown(spark):
+    df = spark.createDataFrame([("1480", "1490"), (None, "um 1490"), ("unbekannt", "1490"), ("1480", None), ("?", "")], "date_begin string, date_end string")
+    assert [r.date_sort_key for r in add_office_sort_key(df).collect()] == [1480150, 1490210, 1490150, 1480150, 9000900]
